@@ -303,3 +303,22 @@ def text_basket_rules(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+
+# ------------------------------------------------------------ approximations
+def approx_orders_per_segment(spark: SparkSession, root: str) -> DataFrame:
+    from txmine.operators.sketches import approx_orders_per_segment as orders
+
+    return orders(_basket_item(spark, root))
+
+
+def approx_hot_codes(spark: SparkSession, root: str) -> DataFrame:
+    from txmine.operators.sketches import hot_codes
+
+    return hot_codes(_basket_item(spark, root))
+
+
+def approx_basket_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from txmine.operators.sketches import basket_size_quantiles
+
+    return basket_size_quantiles(B.segment_transactions(_basket_item(spark, root)))
