@@ -20,16 +20,20 @@ DEFAULT_MIN_CONFIDENCE = 0.8
 def candidate_rules(itemsets: DataFrame, key_cols: list[str]) -> DataFrame:
     """Every (itemset of size >= 2, consequent) with both frequencies.
 
-    ``itemsets``: key columns + ``items`` (sorted) + ``freq``.
+    ``itemsets``: key columns + ``items`` (sorted) + ``freq``. When the keys
+    hold ``seg_key`` (checked collision free when it is made), the antecedent
+    lookup joins on it alone, so the six segment strings are neither hashed
+    nor shuffled on the lookup side.
     """
+    join_cols = ["seg_key"] if "seg_key" in key_cols else key_cols
     cand = itemsets.where(F.size("items") >= 2).select(
         *key_cols,
         F.col("freq").alias("freq_itemset"),
         F.col("items"),
         F.explode("items").alias("consequent"),
     ).withColumn("antecedent", F.array_except("items", F.array("consequent")))
-    ante = itemsets.select(*key_cols, F.col("items").alias("antecedent"), F.col("freq").alias("freq_antecedent"))
-    return cand.join(ante, [*key_cols, "antecedent"]).select(
+    ante = itemsets.select(*join_cols, F.col("items").alias("antecedent"), F.col("freq").alias("freq_antecedent"))
+    return cand.join(ante, [*join_cols, "antecedent"]).select(
         *key_cols,
         "antecedent",
         "consequent",
@@ -72,14 +76,26 @@ def with_lift_support(
 
 def rule_id() -> F.Column:
     """Stable text id of a rule: the same segment, antecedent and consequent
-    give the same id in every run. JSON keeps the parts unambiguous."""
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in SEG], F.col("antecedent"), F.col("consequent"))))
+    give the same id in every run.
+
+    Two 64-bit hashes of (segment key, antecedent, consequent), started from
+    different seeds, as 32 hex digits: n rules share an id with probability
+    about n^2 / 2^129. Both hashes are codegen expressions over the array as
+    it is, so no per-row text encoding is needed.
+    """
+    parts = [F.col("seg_key"), F.col("antecedent"), F.col("consequent")]
+    return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), *parts)), 16, "0") for seed in (0, 1)])
+
+
+def with_rule_id(rules: DataFrame) -> DataFrame:
+    """Add ``rule_id`` once, so master and detail rows reuse it."""
+    return rules if "rule_id" in rules.columns else rules.withColumn("rule_id", rule_id())
 
 
 def master_rows(rules: DataFrame) -> DataFrame:
     """Rule master rows: the stored frequency is that of the antecedent."""
-    return rules.select(
-        rule_id().alias("rule_id"),
+    return with_rule_id(rules).select(
+        "rule_id",
         *SEG,
         F.size("antecedent").cast("int").alias("antecedent_items_count"),
         "consequent",
@@ -90,8 +106,8 @@ def master_rows(rules: DataFrame) -> DataFrame:
 
 def detail_rows(rules: DataFrame) -> DataFrame:
     """One detail row per antecedent item, keyed by the master's rule id."""
-    return rules.select(
-        rule_id().alias("rule_id"),
+    return with_rule_id(rules).select(
+        "rule_id",
         F.explode("antecedent").alias("order_code"),
         *SEG,
         "consequent",

@@ -49,11 +49,13 @@ def run_rules_refresh(
     support: float = SUPPORT,
     confidence: float = CONFIDENCE,
     loaded_after: datetime | None = None,
-) -> str:
+) -> tuple[str, DataFrame]:
     """Mine, replace and commit master, detail and run-report tables.
 
     With ``loaded_after`` only mineable segments touched by rows loaded after
-    it are re-mined. Returns the committed version.
+    it are re-mined. Returns the committed version and the final master rows
+    with their antecedents, built from the same materialized rules that were
+    committed (reading the detail table back would shuffle all of it again).
     """
     tx = materialize(B.segment_transactions(basket_item), "segment-transactions")
     counts = B.segment_transaction_counts(basket_item, tx, support)
@@ -64,7 +66,7 @@ def run_rules_refresh(
         to_mine = to_mine.join(touched, SEG, "left_semi")
     to_mine = materialize(to_mine, "mined-segments")
     rules, its = _new_rules(tx, to_mine, support, confidence)
-    rules = materialize(rules, "new-rules")
+    rules = materialize(R.with_rule_id(rules), "new-rules")
 
     new_master = R.master_rows(rules)
     new_detail = R.detail_rows(rules).select("rule_id", "order_code")
@@ -95,7 +97,7 @@ def run_rules_refresh(
         )
     )
     high_water = basket_item.agg(F.max("loaded_at")).first()[0]
-    return commit_tables(
+    version = commit_tables(
         spark,
         out_dir,
         {
@@ -105,12 +107,21 @@ def run_rules_refresh(
         },
         meta={"high_water": high_water.astimezone(timezone.utc).isoformat() if high_water else ""},
     )
+    new_final = rules.select(
+        "rule_id",
+        *SEG,
+        "antecedent",
+        F.size("antecedent").cast("int").alias("antecedent_items_count"),
+        "consequent",
+        "confidence",
+        F.col("freq_antecedent").alias("itemset_frequency"),
+    )
+    return version, _with_antecedents(kept_master, kept_detail).unionByName(new_final)
 
 
-def final_rules(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The committed master rows with their antecedents, read back."""
-    master = read_committed(spark, out_dir, "rules_master")
-    detail = read_committed(spark, out_dir, "rules_detail")
+def _with_antecedents(master: DataFrame, detail: DataFrame) -> DataFrame:
+    """Master rows (``rule_id`` keyed) with their detail codes as a sorted
+    array; a master without detail rows gets an empty one."""
     ante = detail.groupBy("rule_id").agg(F.sort_array(F.collect_list("order_code")).alias("antecedent"))
     return master.join(ante, "rule_id", "left").select(
         "rule_id",
@@ -123,17 +134,24 @@ def final_rules(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def final_rules(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The committed master rows with their antecedents, read back."""
+    return _with_antecedents(
+        read_committed(spark, out_dir, "rules_master"), read_committed(spark, out_dir, "rules_detail")
+    )
+
+
 def basket_rules_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Whole rules job over the tables below ``root``; returns final masters."""
     out_dir = out_dir or new_work_dir(spark, "rules-job")
-    run_rules_refresh(
+    _, final = run_rules_refresh(
         spark,
         read_table(spark, root, "basket_item"),
         read_table(spark, root, "rules_master"),
         read_table(spark, root, "rules_detail"),
         out_dir,
     )
-    return final_rules(spark, out_dir)
+    return final
 
 
 PREVIOUS_RUN_END = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -162,8 +180,10 @@ def incremental_basket_rules(
     else:
         master = read_table(spark, root, "rules_master")
         detail = read_table(spark, root, "rules_detail")
-    run_rules_refresh(spark, read_table(spark, root, "basket_item"), master, detail, out_dir, loaded_after=since)
-    return final_rules(spark, out_dir)
+    _, final = run_rules_refresh(
+        spark, read_table(spark, root, "basket_item"), master, detail, out_dir, loaded_after=since
+    )
+    return final
 
 
 # -------------------------------------------------- queries on stored rules

@@ -32,6 +32,8 @@ def materialize(df: DataFrame, label: str, partition_by: list[str] | None = None
 
     This cuts the lineage (a retried task re-reads the file instead of
     recomputing the whole plan) and gives later scans partition pruning.
+    The schema is given on read: an empty partitioned write leaves no file
+    to infer it from.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
@@ -39,7 +41,7 @@ def materialize(df: DataFrame, label: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
