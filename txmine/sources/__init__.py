@@ -1,5 +1,5 @@
 """Readers for the input tables and text files."""
 
-from txmine.sources.tables import read_table
+from txmine.sources.tables import read_table, read_table_jdbc
 
-__all__ = ["read_table"]
+__all__ = ["read_table", "read_table_jdbc"]
