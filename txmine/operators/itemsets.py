@@ -18,6 +18,7 @@ not become one task.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ from txmine.schema import SEG
 from txmine.workspace import materialize
 
 TAG_WIDTH = 16  # hex digits of the segment key put in front of every item
+FIT_THREADS = 8  # bucket fits submitted at the same time
 
 
 def _tag(items: str) -> F.Column:
@@ -83,8 +85,8 @@ def mine_by_segment(
         .join(keyed.groupBy("bucket").agg(F.min("min_count").alias("t")), "bucket")
         .collect()
     )
-    parts = []
-    for row in sorted(buckets, key=lambda r: r["bucket"]):
+
+    def fit(row) -> DataFrame:
         n, t = int(row["n"]), int(row["t"])
         # FP-growth keeps itemsets with freq >= ceil(minSupport * n); this
         # support makes that bound exactly t.
@@ -92,8 +94,14 @@ def mine_by_segment(
         fp = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0)
         if num_partitions:
             fp = fp.setNumPartitions(num_partitions)
-        model = fp.fit(tagged.where(F.col("bucket") == row["bucket"]).select("items"))
-        parts.append(model.freqItemsets)
+        return fp.fit(tagged.where(F.col("bucket") == row["bucket"]).select("items")).freqItemsets
+
+    # Each fit runs a few small jobs on its own bucket (counts, frequent
+    # items); submitting them together keeps the cluster busy while the
+    # itemsets themselves are computed later in one union.
+    ordered = sorted(buckets, key=lambda r: r["bucket"])
+    with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(ordered)))) as pool:
+        parts = list(pool.map(fit, ordered))
     if not parts:
         schema = ", ".join(f"{c} {t}" for c, t in min_counts.select(*group_cols).dtypes)
         return spark.createDataFrame(
