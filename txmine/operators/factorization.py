@@ -101,12 +101,20 @@ class GroupFactorization:
         group_cols: list[str],
         user_col: str = "user_id",
         item_col: str = "order_code_id",
+        ids: tuple[DataFrame, DataFrame] | None = None,
         **als_params,
     ) -> None:
+        """``ids``: the (users, items) id tables of an earlier factorization
+        of the same ratings, to refit with other ALS parameters without
+        numbering the keys again."""
         self.group_cols = list(group_cols)
         self.user_col, self.item_col = user_col, item_col
-        self.users = checkpoint(dense_ids(ratings.select(*group_cols, user_col), "u"))
-        self.items = checkpoint(dense_ids(ratings.select(*group_cols, item_col), "i"))
+        if ids is None:
+            ids = (
+                checkpoint(dense_ids(ratings.select(*group_cols, user_col), "u")),
+                checkpoint(dense_ids(ratings.select(*group_cols, item_col), "i")),
+            )
+        self.users, self.items = ids
         obs = ratings.join(self.users, [*group_cols, user_col]).join(self.items, [*group_cols, item_col])
         self.model = fit_als(obs.select("u", "i", "rating"), **als_params)
 

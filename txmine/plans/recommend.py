@@ -148,9 +148,10 @@ def als_training_loss(spark: SparkSession, root: str, max_iter: int = 10) -> Dat
     iterations replay the same sequence of ALS steps, so the model after t
     iterations is the t-th state of a full fit."""
     valid = materialize(_valid(spark, root), "valid-ratings").select(*SEG, "user_id", "order_code_id", "rating")
-    parts = []
+    parts, ids = [], None
     for t in range(1, max_iter + 1):
-        fz = GroupFactorization(valid, SEG, max_iter=t)
+        fz = GroupFactorization(valid, SEG, ids=ids, max_iter=t)
+        ids = (fz.users, fz.items)
         parts.append(training_objective(fz, valid).withColumn("iteration", F.lit(t)))
     out = parts[0]
     for p in parts[1:]:
