@@ -3,9 +3,13 @@ the parameters used in production."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txmine.llm import line_dedup
+from txmine.llm import decontaminate, line_dedup, subwords, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -15,3 +19,34 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
     return line_dedup.remove_repeated_lines(table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document. A quarter of the labelled documents, by a
+    checksum of their ids, is held out from learning to measure accuracy."""
+    docs = table(spark, root, "documents")
+    part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4
+    network = toxicity.fit_toxicity(docs, table(spark, root, "labels").where(part != 2))
+    return toxicity.score_toxicity(docs, network).select(
+        "doc_id",
+        (part == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        toxicity.rejected(network, F.col("lang"), F.col("score")).alias("rejected"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each benchmark item that a document holds, as it is or slightly edited."""
+    return decontaminate.benchmark_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def piece_tokens(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+    ``model`` is the vocabulary file; by default piece_bpe_32k.model in the
+    folder that TOKENIZER_DIR names."""
+    return subwords.encode_texts(table(spark, root, "documents"), piece_model(model), keep_ids=False)
+
+
+def piece_model(path: str | None = None) -> bytes:
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
