@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmine.llm import decontaminate, line_dedup, subwords, toxicity
+from txmine.llm import decontaminate, line_dedup, ngram_join, subwords, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def piece_tokens(spark: SparkSession, root: str, model: str | None = None) -> Da
 
 def piece_model(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-identical documents that each document belongs to."""
+    return ngram_join.similar_groups(table(spark, root, "documents"))

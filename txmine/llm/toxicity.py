@@ -235,3 +235,19 @@ def rejected(network: ToxicityNetwork, lang: Column, score: Column) -> Column:
     for name, value in network.thresholds.items():
         limit = F.when(lang == name, F.lit(value)).otherwise(limit)
     return score >= limit
+
+
+def without_toxic(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are not rejected."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = shared.value
+        for batch in batches:
+            for low, high in row_groups(batch["text"], 1 << 20):
+                part = batch.slice(low, high - low)
+                found = all_words(part["text"])
+                limits = np.array([network.thresholds.get(x, network.threshold) for x in part["lang"].to_pylist()])
+                yield part.filter(pa.array(network.scores(_buckets(found.hash), found.doc, part.num_rows) < limits))
+
+    return docs.mapInArrow(task, docs.schema)
