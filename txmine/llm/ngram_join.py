@@ -8,9 +8,9 @@ passage that many documents quote, say little alone: short documents index
 pairs of them, for which the prefix reaches one n-gram further. Documents under
 one key are candidates, and each candidate is verified on the whole sets.
 
-Groups of copies need no list of all their pairs. First each document under a
-key is verified against the key's lowest and highest document. Then only
-documents that are still in different groups are compared.
+Groups of copies need no list of all their pairs. First each document is
+verified against one other, the one that comes first under most of its keys.
+Then only documents that are still in different groups are compared.
 """
 
 from __future__ import annotations
@@ -35,7 +35,14 @@ FREQUENT_SHARE, FREQUENT_LEAST = 1000, 50
 #: Sets of up to this size index pairs of frequent n-grams.
 PAIR_SIZE = 100
 
-_FREQUENT = np.uint64(1 << 63)
+#: N-grams are 47-bit hashes, below a bit that marks the frequent ones.
+_DROPPED, _FREQUENT, _VALUE = np.uint64(17), np.uint64(1 << 47), np.uint64((1 << 48) - 1)
+
+
+def _unpacked(grams: pa.Scalar) -> np.ndarray:
+    wide = np.zeros((len(grams.as_buffer()) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(grams.as_buffer(), np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64)[:, 0]
 
 
 class Sets:
@@ -60,20 +67,23 @@ class Sets:
             for h in found.hash[start[row] : start[row + 1]]:
                 value = mix(value * np.uint64(5) + h)
             all_of_it.append(value)
-        gram, doc = np.concatenate([gram, *all_of_it]) >> np.uint64(1), np.concatenate([doc, short])
+        gram, doc = np.concatenate([gram, *all_of_it]) >> _DROPPED, np.concatenate([doc, short])
         if len(frequent):
             place = np.minimum(np.searchsorted(frequent, gram), len(frequent) - 1)
             gram = np.where(frequent[place] == gram, gram | _FREQUENT, gram)
-        order = np.lexsort((gram, doc))
-        gram, doc = gram[order], doc[order]
-        new = np.ones(len(gram), bool)
-        new[1:] = (gram[1:] != gram[:-1]) | (doc[1:] != doc[:-1])
-        self.value, self.doc = gram[new], doc[new]
+        both = np.sort(gram | doc.astype(np.uint64) << np.uint64(48))
+        both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+        self.value, self.doc = both & _VALUE, (both >> np.uint64(48)).astype(np.int64)
         self.size = np.bincount(self.doc, minlength=rows)
         self.first = np.concatenate([[0], np.cumsum(self.size)])
-        total = np.concatenate([[0], np.cumsum(mix(self.value & ~_FREQUENT), dtype=np.uint64)]).astype(np.uint64)
+        total = np.zeros(len(both) + 1, np.uint64)
+        np.cumsum(mix(self.value & ~_FREQUENT), out=total[1:])
         self.id = signed(mix(total[self.first[1:]] - total[self.first[:-1]] + self.size.astype(np.uint64)))
 
+    def packed(self, row: int) -> bytes:
+        """The row's n-grams in six bytes each."""
+        return self.value[self.first[row] : self.first[row + 1]].view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
     def keys(self, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """Index keys and their rows."""
         exact = Fraction(str(threshold))
@@ -81,7 +91,7 @@ class Sets:
         place = np.arange(len(self.value)) - self.first[self.doc]
         frequent = self.value >= _FREQUENT
         alone = (place <= missed[self.doc]) & (~frequent | (self.size[self.doc] > PAIR_SIZE * exact))
-        keys, rows = [self.value[alone]], [self.doc[alone]]
+        keys, rows = [mix(self.value[alone])], [self.doc[alone]]
         in_pairs = (place <= missed[self.doc] + 1) & frequent & (self.size[self.doc] <= PAIR_SIZE)
         value, doc = self.value[in_pairs], self.doc[in_pairs]
         for step in range(1, int(missed.max(initial=0)) + 2):
@@ -108,51 +118,64 @@ def _over_sets(docs: DataFrame, words: int, frequent: np.ndarray, schema: str, r
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, schema)
 
 
-def _frequent(docs: DataFrame, words: int, documents: int) -> np.ndarray:
-    """N-grams in many documents, sorted. As each is in one of FREQUENT_SHARE
-    documents, their number has a bound that does not grow with the corpus. An
-    n-gram that a part of the documents holds once is not counted there; that
-    moves it in the index order and changes no result."""
+def _described(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
+    """Each row's document, set size and set, and the frequent n-grams, sorted.
 
-    def repeated(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
+    As a frequent n-gram is in one of FREQUENT_SHARE documents, their number has
+    a bound that does not grow with the corpus. An n-gram that a part of the
+    documents holds once is not counted there; that moves it in the index order
+    and changes no result.
+    """
+
+    def task(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
         value, count = np.unique(sets.value, return_counts=True)
-        return [pa.array(signed(value[count > 1])), pa.array(count[count > 1])]
+        value, count, rows = value[count > 1], count[count > 1], part.num_rows
+        return [
+            pa.concat_arrays([part["doc_id"], pa.nulls(len(value), pa.int64())]),
+            pa.array(np.concatenate([sets.size, count])),
+            pa.array(np.concatenate([sets.id, signed(value)])),
+            pa.array(np.arange(rows + len(value)) >= rows),
+        ]
+
+    both = _over_sets(docs, words, np.empty(0, np.uint64), "doc_id long, n_shingles long, id long, gram boolean", task)
+    both = materialize(both, "shingle-sets")
+    known = both.where("not gram").drop("gram")
+    least = max(known.count() // FREQUENT_SHARE, FREQUENT_LEAST)
+    counted = both.where("gram").groupBy("id").agg(F.sum("n_shingles").alias("n")).where(F.col("n") >= least)
+    return known, np.sort(counted.select("id").toArrow()["id"].to_numpy().view(np.uint64))
+
+
+def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The n-grams of the sets in ``ids``, one row for each."""
+    wanted = docs.sparkSession.sparkContext.broadcast(filter_bits(ids, "id"))
+
+    def task(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
+        rows = np.flatnonzero((sets.size > 0) & may_hold(wanted.value, sets.id))
+        rows = rows[np.unique(sets.id[rows], return_index=True)[1]]
+        return [pa.array(sets.id[rows]), pa.array([sets.packed(r) for r in rows], pa.binary())]
 
-    counted = _over_sets(docs, words, np.empty(0, np.uint64), "gram long, n long", repeated)
-    least = max(documents // FREQUENT_SHARE, FREQUENT_LEAST)
-    found = counted.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("gram").toArrow()
-    return np.sort(found["gram"].to_numpy().view(np.uint64))
+    sets = _over_sets(docs, words, np.empty(0, np.uint64), "id long, grams binary", task)
+    return materialize(sets.join(ids, "id", "left_semi").dropDuplicates(["id"]), "candidate-sets")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those of the candidate pairs of sets (``a``, ``b``) that link."""
-    pairs = materialize(pairs, "candidates")
-    spark = docs.sparkSession
-    wanted = spark.sparkContext.broadcast(filter_bits(pairs.select("a").union(pairs.select("b")), "a"))
-
-    def packed(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
-        rows = np.flatnonzero((sets.size > 0) & may_hold(wanted.value, sets.id))
-        rows = rows[np.unique(sets.id[rows], return_index=True)[1]]
-        grams = [sets.value[sets.first[r] : sets.first[r + 1]].tobytes() for r in rows]
-        return [pa.array(sets.id[rows]), pa.array(grams, pa.binary())]
-
-    sets = _over_sets(docs, words, np.empty(0, np.uint64), "id long, grams binary", packed)
-    nodes = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = materialize(sets.join(nodes, "id", "left_semi").dropDuplicates(["id"]), "candidate-sets")
     exact = Fraction(str(threshold))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["grams_a"], batch["grams_b"], strict=True):
-                x, y = (np.frombuffer(z.as_buffer(), np.uint64) for z in (x, y))
+                x, y = _unpacked(x), _unpacked(y)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(exact.denominator * both >= exact.numerator * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    size = F.octet_length("grams_a"), F.octet_length("grams_b")
     return materialize(
         pairs.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
         .join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
+        .where(F.least(*size) >= F.greatest(*size) * threshold)
         .select("a", "b", "grams_a", "grams_b")
         .mapInArrow(linked, "a long, b long"),
         "verified",
@@ -169,12 +192,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRES
     are told apart by 64-bit hashes.
     """
 
-    def described(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
-        return [part["doc_id"], pa.array(sets.size), pa.array(sets.id)]
-
-    none = np.empty(0, np.uint64)
-    known = materialize(_over_sets(docs, words, none, "doc_id long, n_shingles long, id long", described), "shingle-sets")
-    frequent = _frequent(docs, words, known.count())
+    known, frequent = _described(docs, words)
 
     def indexed(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
         keys, rows = sets.keys(threshold)
@@ -191,32 +209,30 @@ def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRES
         return [x.filter(keep) for x in (keys, ids, size)]
 
     members = materialize(_over_sets(docs, words, frequent, schema, indexed_again).distinct().join(ends, "key"), "shared-key-members")
-    sizes = known.groupBy(F.col("id").alias("other")).agg(F.max("n_shingles").alias("other_size"))
-
-    def near_in_size(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs whose sizes allow a link."""
-        pairs = pairs.where("id != other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
-        mine = sizes.select(F.col("other").alias("id"), F.col("other_size").alias("size"))
-        close = F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold
-        return pairs.join(sizes, "other").join(mine, "id").where(close).select(F.col("id").alias("a"), F.col("other").alias("b"))
+    sets = _whole_sets(docs, members.select("id").distinct(), words)
 
-    to_ends = members.select("id", F.explode(F.array("low", "high")).alias("other"))
-    links = _verified(near_in_size(to_ends), docs, words, threshold)
+    nearest = members.where("id != low").groupBy("id", "low").agg(F.count(F.lit(1)).alias("n"))
+    nearest = nearest.groupBy("id").agg(F.max_by("low", "n").alias("low"))
+    links = _verified(nearest.select(F.col("low").alias("a"), F.col("id").alias("b")), sets, threshold)
     groups = connected_groups(links)
     grouped = (
-        members.select("key", "id")
+        members.select("key", "id", "size")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("key", "id", F.coalesce("root", "id").alias("root"))
+        .select("key", "id", "size", F.coalesce("root", "id").alias("root"))
     )
     split = grouped.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("key")
     grouped = materialize(grouped.join(split, "key"), "split-keys")
     largest = grouped.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"))
-    outside = grouped.join(largest, "key").where("root != main").select("key", F.col("id").alias("other"), F.col("root").alias("other_root"))
-    across = grouped.join(outside, "key").where("root != other_root").select("id", "other")
-    tested = near_in_size(to_ends)
-    more = _verified(near_in_size(across).join(tested, ["a", "b"], "left_anti"), docs, words, threshold)
-    groups = connected_groups(links.union(more))
-    return _components(known, groups)
+    outside = grouped.join(largest, "key").where("root != main")
+    outside = outside.select("key", F.col("id").alias("other"), F.col("root").alias("other_root"), F.col("size").alias("other_size"))
+    across = (
+        grouped.join(outside, "key")
+        .where("root != other_root")
+        .where(F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold)
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        .distinct()
+    )
+    return _components(known, connected_groups(links.union(_verified(across, sets, threshold))))
 
 
 def _components(known: DataFrame, groups: DataFrame) -> DataFrame:

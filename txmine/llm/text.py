@@ -112,14 +112,15 @@ def all_words(column: pa.Array) -> Words:
 
 
 def row_groups(column: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about ``limit`` bytes of text each; one longer
-    text is a range of its own."""
+    """Ranges of rows that hold about ``limit`` bytes of text each, at most
+    65,536 rows; one longer text is a range of its own."""
     _, bounds = text_buffer(column)
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
-        yield row, min(stop, len(column))
-        row = min(stop, len(column))
+        stop = min(stop, len(column), row + (1 << 16))
+        yield row, stop
+        row = stop
 
 
 def signed(x: np.ndarray) -> np.ndarray:
