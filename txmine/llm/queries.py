@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmine.llm import decontaminate, line_dedup, ngram_join, subwords, toxicity
+from txmine.llm import decontaminate, licenses, line_dedup, ngram_join, subwords, toxicity, url_filter
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +55,23 @@ def piece_model(path: str | None = None) -> bytes:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-identical documents that each document belongs to."""
     return ngram_join.similar_groups(table(spark, root, "documents"))
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices of every document."""
+    return licenses.licensed_documents(table(spark, root, "documents"))
+
+
+#: Hosts and starts of paths to allow or block.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES)
