@@ -9,7 +9,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmine.llm import decontaminate, licenses, line_dedup, ngram_join, subwords, toxicity, url_filter
+from txmine.llm import (
+    decontaminate,
+    html_extract,
+    licenses,
+    line_dedup,
+    ngram_join,
+    ngram_model,
+    subwords,
+    toxicity,
+    url_filter,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,3 +85,18 @@ URL_RULES = [
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return html_extract.extract_main_text(table(spark, root, "pages"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is under a model of nine tenths of them; the
+    others, by a checksum of their ids, are held out."""
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    model = ngram_model.fit_pair_model(docs.where(~held_out))
+    scores = ngram_model.score_texts(docs, model)
+    return scores.select("*", held_out.alias("held_out"), F.lit(int(model.words[1])).cast("long").alias("train_tokens"))
