@@ -2,8 +2,8 @@
 
 Two documents link when the Jaccard similarity of their n-gram sets reaches a
 threshold. A set of n n-grams may miss at most e = n - ceil(threshold * n) of
-them in a partner's set. So with all n-grams in one order, rare ones first,
-partners share one of the first e + 1. Frequent n-grams, such as those of a
+them in a partner's set. So with all n-grams in one order, those that no other
+document seems to have first, then rare, then frequent ones, partners share one of the first e + 1. Frequent n-grams, such as those of a
 passage that many documents quote, say little alone: short documents index
 pairs of them, for which the prefix reaches one n-gram further. Documents under
 one key are candidates, and each candidate is verified on the whole sets.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,19 @@ FREQUENT_SHARE, FREQUENT_LEAST = 1000, 50
 #: Sets of up to this size index pairs of frequent n-grams.
 PAIR_SIZE = 100
 
-#: N-grams are 47-bit hashes, below a bit that marks the frequent ones.
-_DROPPED, _FREQUENT, _VALUE = np.uint64(17), np.uint64(1 << 47), np.uint64((1 << 48) - 1)
+#: N-grams are 46-bit hashes, below a bit for those that repeat in the corpus and one for the frequent ones.
+_DROPPED, _GRAM = np.uint64(18), np.uint64((1 << 46) - 1)
+_REPEATED, _FREQUENT, _VALUE = np.uint64(1 << 46), np.uint64(1 << 47), np.uint64((1 << 48) - 1)
+
+
+class Common(NamedTuple):
+    """The frequent n-grams, and a filter that holds those seen to repeat."""
+
+    frequent: np.ndarray
+    repeated: np.ndarray
+
+
+NONE_COMMON = Common(np.empty(0, np.uint64), np.empty(0, np.uint8))
 
 
 def _unpacked(grams: pa.Scalar) -> np.ndarray:
@@ -49,7 +61,7 @@ class Sets:
     """The distinct n-grams of each row of a text column, in index order:
     ``value`` by row, rare ones first; ``first`` has the n + 1 bounds."""
 
-    def __init__(self, column: pa.Array, words: int, frequent: np.ndarray):
+    def __init__(self, column: pa.Array, words: int, common: Common):
         found = all_words(column)
         rows = len(column)
         size = np.bincount(found.doc, minlength=rows)
@@ -68,16 +80,19 @@ class Sets:
                 value = mix(value * np.uint64(5) + h)
             all_of_it.append(value)
         gram, doc = np.concatenate([gram, *all_of_it]) >> _DROPPED, np.concatenate([doc, short])
-        if len(frequent):
-            place = np.minimum(np.searchsorted(frequent, gram), len(frequent) - 1)
-            gram = np.where(frequent[place] == gram, gram | _FREQUENT, gram)
+        plain = gram
+        if len(common.repeated):
+            gram = np.where(may_hold(common.repeated, plain), gram | _REPEATED, gram)
+        if len(common.frequent):
+            place = np.minimum(np.searchsorted(common.frequent, plain), len(common.frequent) - 1)
+            gram = np.where(common.frequent[place] == plain, gram | _FREQUENT, gram)
         both = np.sort(gram | doc.astype(np.uint64) << np.uint64(48))
         both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
         self.value, self.doc = both & _VALUE, (both >> np.uint64(48)).astype(np.int64)
         self.size = np.bincount(self.doc, minlength=rows)
         self.first = np.concatenate([[0], np.cumsum(self.size)])
         total = np.zeros(len(both) + 1, np.uint64)
-        np.cumsum(mix(self.value & ~_FREQUENT), out=total[1:])
+        np.cumsum(mix(self.value & _GRAM), out=total[1:])
         self.id = signed(mix(total[self.first[1:]] - total[self.first[:-1]] + self.size.astype(np.uint64)))
 
     def packed(self, row: int) -> bytes:
@@ -103,10 +118,10 @@ class Sets:
         return np.concatenate(keys), np.concatenate(rows)
 
 
-def _over_sets(docs: DataFrame, words: int, frequent: np.ndarray, schema: str, rows_of) -> DataFrame:
+def _over_sets(docs: DataFrame, words: int, common: Common, schema: str, rows_of) -> DataFrame:
     """Run ``rows_of`` on the sets of each part of ``docs``; it gives the
     columns of ``schema``."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(common)
     names = [c.split()[0] for c in schema.split(", ")]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +133,8 @@ def _over_sets(docs: DataFrame, words: int, frequent: np.ndarray, schema: str, r
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, schema)
 
 
-def _described(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """Each row's document, set size and set, and the frequent n-grams, sorted.
+def _described(docs: DataFrame, words: int) -> tuple[DataFrame, Common]:
+    """Each row's document, set size and set, and what n-grams are common.
 
     As a frequent n-gram is in one of FREQUENT_SHARE documents, their number has
     a bound that does not grow with the corpus. An n-gram that a part of the
@@ -137,12 +152,13 @@ def _described(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
             pa.array(np.arange(rows + len(value)) >= rows),
         ]
 
-    both = _over_sets(docs, words, np.empty(0, np.uint64), "doc_id long, n_shingles long, id long, gram boolean", task)
+    both = _over_sets(docs, words, NONE_COMMON, "doc_id long, n_shingles long, id long, gram boolean", task)
     both = materialize(both, "shingle-sets")
     known = both.where("not gram").drop("gram")
     least = max(known.count() // FREQUENT_SHARE, FREQUENT_LEAST)
     counted = both.where("gram").groupBy("id").agg(F.sum("n_shingles").alias("n")).where(F.col("n") >= least)
-    return known, np.sort(counted.select("id").toArrow()["id"].to_numpy().view(np.uint64))
+    frequent = np.sort(counted.select("id").toArrow()["id"].to_numpy().view(np.uint64))
+    return known, Common(frequent, filter_bits(both.where("gram"), "id"))
 
 
 def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -154,7 +170,7 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
         rows = rows[np.unique(sets.id[rows], return_index=True)[1]]
         return [pa.array(sets.id[rows]), pa.array([sets.packed(r) for r in rows], pa.binary())]
 
-    sets = _over_sets(docs, words, np.empty(0, np.uint64), "id long, grams binary", task)
+    sets = _over_sets(docs, words, NONE_COMMON, "id long, grams binary", task)
     return materialize(sets.join(ids, "id", "left_semi").dropDuplicates(["id"]), "candidate-sets")
 
 
@@ -192,14 +208,14 @@ def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRES
     are told apart by 64-bit hashes.
     """
 
-    known, frequent = _described(docs, words)
+    known, common = _described(docs, words)
 
     def indexed(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
         keys, rows = sets.keys(threshold)
         return [pa.array(signed(keys)), pa.array(sets.id[rows]), pa.array(sets.size[rows].astype(np.int32))]
 
     schema = "key long, id long, size int"
-    ends = _over_sets(docs, words, frequent, schema, indexed).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    ends = _over_sets(docs, words, common, schema, indexed).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     ends = materialize(ends.where("low != high"), "shared-keys")
     shared = docs.sparkSession.sparkContext.broadcast(filter_bits(ends, "key"))
 
@@ -208,7 +224,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRES
         keep = pa.array(may_hold(shared.value, keys.to_numpy()))
         return [x.filter(keep) for x in (keys, ids, size)]
 
-    members = materialize(_over_sets(docs, words, frequent, schema, indexed_again).distinct().join(ends, "key"), "shared-key-members")
+    members = materialize(_over_sets(docs, words, common, schema, indexed_again).distinct().join(ends, "key"), "shared-key-members")
     sets = _whole_sets(docs, members.select("id").distinct(), words)
 
     nearest = members.where("id != low").groupBy("id", "low").agg(F.count(F.lit(1)).alias("n"))
