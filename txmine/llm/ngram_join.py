@@ -3,10 +3,11 @@
 Two documents link when the Jaccard similarity of their n-gram sets reaches a
 threshold. A set of n n-grams may miss at most e = n - ceil(threshold * n) of
 them in a partner's set. So with all n-grams in one order, those that no other
-document seems to have first, then rare, then frequent ones, partners share one of the first e + 1. Frequent n-grams, such as those of a
-passage that many documents quote, say little alone: short documents index
-pairs of them, for which the prefix reaches one n-gram further. Documents under
-one key are candidates, and each candidate is verified on the whole sets.
+document seems to have first, then rare, then frequent ones, partners share one
+of the first e + 1. Frequent n-grams, such as those of a passage that many
+documents quote, say little alone: short documents index pairs of them, for
+which the prefix reaches one n-gram further. Documents under one key are
+candidates, and each candidate is verified on the whole sets.
 
 Groups of copies need no list of all their pairs. First each document is
 verified against one other, the one that comes first under most of its keys.
@@ -95,6 +96,11 @@ class Sets:
         np.cumsum(mix(self.value & _GRAM), out=total[1:])
         self.id = signed(mix(total[self.first[1:]] - total[self.first[:-1]] + self.size.astype(np.uint64)))
 
+    def parities(self, row: int) -> list[int]:
+        """Of 1024 classes of n-grams, which have an odd number here."""
+        classes = mix(self.value[self.first[row] : self.first[row + 1]] & _GRAM) >> np.uint64(54)
+        return np.packbits(np.bincount(classes.astype(np.int64), minlength=1024) & 1).view(np.int64).tolist()
+
     def packed(self, row: int) -> bytes:
         """The row's n-grams in six bytes each."""
         return self.value[self.first[row] : self.first[row + 1]].view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
@@ -149,10 +155,11 @@ def _described(docs: DataFrame, words: int) -> tuple[DataFrame, Common]:
             pa.concat_arrays([part["doc_id"], pa.nulls(len(value), pa.int64())]),
             pa.array(np.concatenate([sets.size, count])),
             pa.array(np.concatenate([sets.id, signed(value)])),
+            pa.array([sets.parities(r) for r in range(rows)] + [None] * len(value), pa.list_(pa.int64())),
             pa.array(np.arange(rows + len(value)) >= rows),
         ]
 
-    both = _over_sets(docs, words, NONE_COMMON, "doc_id long, n_shingles long, id long, gram boolean", task)
+    both = _over_sets(docs, words, NONE_COMMON, "doc_id long, n_shingles long, id long, parities array<long>, gram boolean", task)
     both = materialize(both, "shingle-sets")
     known = both.where("not gram").drop("gram")
     least = max(known.count() // FREQUENT_SHARE, FREQUENT_LEAST)
@@ -174,9 +181,24 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return materialize(sets.join(ids, "id", "left_semi").dropDuplicates(["id"]), "candidate-sets")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _maybe_close(pairs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Leaves out pairs that cannot link by their sizes and parities. N-grams
+    that only one of two sets has are at least as many as the classes in which
+    their parities differ."""
+    of = known.where("n_shingles > 0").select("id", F.col("n_shingles").alias("n"), "parities").dropDuplicates(["id"])
+    a, b = (of.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parities").alias(f"parities_{x}")) for x in "ab")
+    odd = F.zip_with("parities_a", "parities_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(odd, F.lit(0), lambda total, x: total + x)
+    most = (F.col("n_a") + F.col("n_b")) * (1 - threshold) / (1 + threshold) + 1e-6
+    near = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold
+    return materialize(pairs.join(b, "b").join(a, "a").where(near & (apart <= most)).select("a", "b"), "candidates")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, known: DataFrame, words: int, threshold: float) -> DataFrame:
     """Those of the candidate pairs of sets (``a``, ``b``) that link."""
     exact = Fraction(str(threshold))
+    pairs = _maybe_close(pairs, known, threshold)
+    sets = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,11 +209,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
                 keep.append(exact.denominator * both >= exact.numerator * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    size = F.octet_length("grams_a"), F.octet_length("grams_b")
     return materialize(
         pairs.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
         .join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
-        .where(F.least(*size) >= F.greatest(*size) * threshold)
         .select("a", "b", "grams_a", "grams_b")
         .mapInArrow(linked, "a long, b long"),
         "verified",
@@ -225,11 +245,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRES
         return [x.filter(keep) for x in (keys, ids, size)]
 
     members = materialize(_over_sets(docs, words, common, schema, indexed_again).distinct().join(ends, "key"), "shared-key-members")
-    sets = _whole_sets(docs, members.select("id").distinct(), words)
-
     nearest = members.where("id != low").groupBy("id", "low").agg(F.count(F.lit(1)).alias("n"))
     nearest = nearest.groupBy("id").agg(F.max_by("low", "n").alias("low"))
-    links = _verified(nearest.select(F.col("low").alias("a"), F.col("id").alias("b")), sets, threshold)
+    links = _verified(nearest.select(F.col("low").alias("a"), F.col("id").alias("b")), docs, known, words, threshold)
     groups = connected_groups(links)
     grouped = (
         members.select("key", "id", "size")
@@ -248,7 +266,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRES
         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         .distinct()
     )
-    return _components(known, connected_groups(links.union(_verified(across, sets, threshold))))
+    return _components(known, connected_groups(links.union(_verified(across, docs, known, words, threshold))))
 
 
 def _components(known: DataFrame, groups: DataFrame) -> DataFrame:
