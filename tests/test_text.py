@@ -14,9 +14,10 @@ def test_rating_lines_and_rejects_partition_the_file(spark):
     raw = [
         "user,item,rating", "1,2,3.5", "1, 2,3.5", "1,2", "1,2,3,4", "1,x,3", "1;2;3",
         "2147483648,1,1.0", "-3,4,-1.5", "", "7,8,9",
+        "1,2,3.5\r", "1,2,3.5\n", "1" * 40 + ",2,3.5",
     ]
     lines = spark.createDataFrame(list(enumerate(raw, start=1)), "line_no long, line string")
     good = {r["line_no"]: (r["user"], r["item"], r["rating"]) for r in parse_rating_lines(lines).collect()}
     bad = {r["line_no"] for r in rejected_rating_lines(lines).collect()}
     assert good == {2: (1, 2, 3.5), 9: (-3, 4, -1.5), 11: (7, 8, 9.0)}
-    assert bad == set(range(1, 12)) - set(good)
+    assert bad == set(range(1, 15)) - set(good)

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # user,item,rating: two decimal integers and a decimal number, no white space
-RATING_LINE = r"^(-?[0-9]+),(-?[0-9]+),(-?[0-9]+(\.[0-9]+)?)$"
+RATING_LINE = r"^(-?[0-9]+),(-?[0-9]+),(-?[0-9]+(\.[0-9]+)?)\z"
 
 
 def parse_basket_lines(lines: DataFrame) -> DataFrame:
@@ -30,17 +29,16 @@ def _rating_fields(lines: DataFrame) -> DataFrame:
     def grp(i: int) -> F.Column:
         return F.regexp_extract("line", RATING_LINE, i)
 
-    matched = F.col("line").rlike(RATING_LINE)
-    user = F.when(matched, grp(1).cast("decimal(38,0)"))
-    item = F.when(matched, grp(2).cast("decimal(38,0)"))
-    in_range = user.between(INT_MIN, INT_MAX) & item.between(INT_MIN, INT_MAX)
-    ok = matched & F.coalesce(in_range, F.lit(False))
+    # try_cast gives null for numbers outside the range, however long
+    user, item = grp(1).try_cast("int"), grp(2).try_cast("int")
+    ok = F.col("line").rlike(RATING_LINE) & user.isNotNull() & item.isNotNull()
+    ok = F.coalesce(ok, F.lit(False))
     return lines.select(
         "line_no",
         "line",
         ok.alias("_ok"),
-        F.when(ok, user.cast("int")).alias("user"),
-        F.when(ok, item.cast("int")).alias("item"),
+        F.when(ok, user).alias("user"),
+        F.when(ok, item).alias("item"),
         F.when(ok, grp(3).cast("double")).alias("rating"),
     )
 
