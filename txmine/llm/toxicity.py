@@ -31,6 +31,8 @@ TEXTS_READ, EPOCHS, BATCH = 40_000, 60, 32
 RATE, WORD_RATE = 0.05, 0.01
 #: Labelled documents of a language that a threshold of its own needs.
 CALIBRATION_DOCUMENTS = 50
+#: No threshold is lower, so that a fit on few examples does not reject everything.
+LEAST_THRESHOLD = 0.3
 
 
 def _buckets(words: np.ndarray) -> np.ndarray:
@@ -151,7 +153,7 @@ class ToxicityNetwork:
             f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(toxic.sum(), 1))
             at = int(f1.argmax())
             below = score[order[at + 1]] if at + 1 < len(order) else 0.0
-            return float((score[order[at]] + below) / 2)
+            return max(LEAST_THRESHOLD, float((score[order[at]] + below) / 2))
 
         if toxic.any():
             self.threshold = best(score, toxic)
