@@ -6,9 +6,10 @@ a 16-hex-digit segment key (items of two segments never share a basket) and
 segments are grouped into buckets of ``floor(log2(min_count))``. One fit per
 bucket mines at the bucket's smallest count; every itemset is then kept only
 if it reaches its own segment's count. Inside a bucket the counts differ by
-less than 2x, so the extra itemsets a fit produces are bounded, and the
-number of fits grows with the logarithm of the largest segment, not with the
-number of segments.
+less than 2x, so the extra itemsets a fit produces are bounded. The number of
+fits grows with the logarithm of the largest segment; as FP-growth brings the
+frequent single items of a fit to the driver, a bucket is also split by segment
+key once there are more than ``GROUPS_PER_FIT`` segments.
 
 FP-growth itself is distributed by item (conditional trees merged with
 map-side combine), so a segment holding a large share of all baskets does
@@ -21,7 +22,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmine.functions import segment_hash
@@ -30,6 +31,13 @@ from txmine.workspace import materialize
 
 TAG_WIDTH = 16  # hex digits of the segment key put in front of every item
 FIT_THREADS = 8  # bucket fits submitted at the same time
+GROUPS_PER_FIT = 20_000  # about as many segments share a fit at most
+
+
+def _mining_partitions(spark: SparkSession) -> int:
+    """Tasks for the itemsets of one fit. The work lies in the itemsets, not in
+    the few bytes of the baskets, so the input's own partitions are too few."""
+    return 2 * spark.sparkContext.defaultParallelism
 
 
 def _tag(items: str) -> F.Column:
@@ -71,35 +79,39 @@ def mine_by_segment(
     group_cols = group_cols or SEG
     spark = transactions.sparkSession
     keyed = segment_keys(min_counts.select(*group_cols, "min_count"))
-    keyed = keyed.withColumn(
-        "bucket", F.floor(F.log2(F.col("min_count").cast("double"))).cast("int")
+    keyed = materialize(keyed, "mined-groups")
+    parts_of_bucket = keyed.count() // GROUPS_PER_FIT + 1
+    keyed = keyed.select(
+        "*",
+        F.floor(F.log2(F.col("min_count").cast("double"))).cast("int").alias("bucket"),
+        F.pmod("seg_key", F.lit(parts_of_bucket)).cast("int").alias("part"),
     )
     tagged = materialize(
-        transactions.join(keyed, group_cols).select("bucket", _tag("items").alias("items")),
+        transactions.join(keyed, group_cols).select("bucket", "part", _tag("items").alias("items")),
         "tagged-baskets",
-        partition_by=["bucket"],
+        partition_by=["bucket", "part"],
     )
     buckets = (
-        tagged.groupBy("bucket")
+        tagged.groupBy("bucket", "part")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(keyed.groupBy("bucket").agg(F.min("min_count").alias("t")), "bucket")
+        .join(keyed.groupBy("bucket", "part").agg(F.min("min_count").alias("t")), ["bucket", "part"])
         .collect()
     )
+    num_partitions = num_partitions or _mining_partitions(spark)
 
     def fit(row) -> DataFrame:
         n, t = int(row["n"]), int(row["t"])
         # FP-growth keeps itemsets with freq >= ceil(minSupport * n); this
         # support makes that bound exactly t.
         support = min(1.0, (t - 0.5) / n)
-        fp = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0)
-        if num_partitions:
-            fp = fp.setNumPartitions(num_partitions)
-        return fp.fit(tagged.where(F.col("bucket") == row["bucket"]).select("items")).freqItemsets
+        fp = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0, numPartitions=num_partitions)
+        mine = (F.col("bucket") == row["bucket"]) & (F.col("part") == row["part"])
+        return fp.fit(tagged.where(mine).select("items")).freqItemsets
 
     # Each fit runs a few small jobs on its own bucket (counts, frequent
     # items); submitting them together keeps the cluster busy while the
     # itemsets themselves are computed later in one union.
-    ordered = sorted(buckets, key=lambda r: r["bucket"])
+    ordered = sorted(buckets, key=lambda r: (r["bucket"], r["part"]))
     with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(ordered)))) as pool:
         parts = list(pool.map(fit, ordered))
     if not parts:
@@ -130,9 +142,8 @@ def mine_one_set(baskets: DataFrame, min_count: int, num_partitions: int | None
     if n == 0:
         return spark.createDataFrame([], "items array<string>, size int, freq bigint")
     support = min(1.0, (min_count - 0.5) / n)
-    fp = FPGrowth(itemsCol="items", minSupport=max(support, 0.0), minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
+    num_partitions = num_partitions or _mining_partitions(spark)
+    fp = FPGrowth(itemsCol="items", minSupport=max(support, 0.0), minConfidence=1.0, numPartitions=num_partitions)
     model = fp.fit(baskets.select("items"))
     return model.freqItemsets.select(
         F.sort_array("items").alias("items"), F.size("items").alias("size"), "freq"
