@@ -4,7 +4,34 @@ objective ALS minimises does not rise from one iteration to the next."""
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from txmine.operators.factorization import GroupFactorization, dot, top_k_items
 from txmine.plans import recommend
+from txmine.schema import SEG
+
+
+def test_top_five_do_not_depend_on_partitions(spark, data_dir):
+    """Two fits over other partitions give the same lists; the items of one fit
+    and the users of the other still explain the ratings."""
+    valid = recommend.rating_rows_clean(spark, f"{data_dir}/sf0.001").select(*SEG, "user_id", "order_code_id", "rating")
+    before, fits = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        fits.append(GroupFactorization(valid.repartition(int(partitions)), SEG))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    tops = []
+    for fit in fits:
+        top = top_k_items(fit.user_factors(), fit.item_factors(), SEG, 5).collect()
+        assert max(r["rank"] for r in top) <= 5
+        tops.append({(*(r[c] for c in SEG), r["user_id"], r["rank"]): (r["order_code_id"], r["rating"]) for r in top})
+    assert tops[0].keys() == tops[1].keys()
+    for key, (item, score) in tops[0].items():
+        other, other_score = tops[1][key]
+        assert abs(score - other_score) < 1e-2
+        assert item == other or abs(score - other_score) < 1e-3
+    users = fits[0].user_factors().withColumnRenamed("features", "x")
+    items = fits[1].item_factors().withColumnRenamed("features", "y")
+    both = valid.join(users, [*SEG, "user_id"]).join(items, [*SEG, "order_code_id"])
+    assert both.agg(F.sqrt(F.avg((dot("x", "y") - F.col("rating")) ** 2))).first()[0] <= 0.5
 
 
 def test_objective_does_not_rise(spark, data_dir):

@@ -28,6 +28,7 @@ RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.01
 SEED = 7
+LEAST_BLOCKS, RATINGS_PER_BLOCK = 8, 2_000_000
 USER_BLOCK = 2048
 ITEM_BLOCK = 4096
 MAX_DENSE_ID = 2**31 - 1
@@ -35,15 +36,15 @@ SCORE_DECIMALS = 9
 
 
 def dense_ids(keys: DataFrame, id_col: str) -> DataFrame:
-    """Number distinct ``keys`` rows 0..n-1 as INT ``id_col``.
+    """Number distinct ``keys`` rows 0..n-1 as INT ``id_col``, in the order of
+    their values, so that the ids do not depend on partitions or cores.
 
-    The keys are checkpointed first so their partitions are fixed; the id is
-    the partition's offset (a prefix sum over one row per partition) plus
+    The sorted keys are checkpointed first so their partitions are fixed; the
+    id is the partition's offset (a prefix sum over one row per partition) plus
     the row's position inside its partition. No step sees more than one
     partition's rows, and the offset table has one row per partition.
     """
-    keys = checkpoint(keys.distinct())
-    spark = keys.sparkSession
+    keys = checkpoint(keys.distinct().orderBy(*keys.columns))
     tagged = keys.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     )
@@ -53,7 +54,6 @@ def dense_ids(keys: DataFrame, id_col: str) -> DataFrame:
     total = sizes.agg(F.sum("_n")).first()[0] or 0
     if total > MAX_DENSE_ID:
         raise ValueError(f"{total} keys exceed the int id range ALS accepts")
-    del spark
     return tagged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid").select(
         *keys.columns, (F.col("_off") + F.col("_pos")).cast("int").alias(id_col)
     )
@@ -67,9 +67,11 @@ def fit_als(
     seed: int = SEED,
     num_blocks: int | None = None,
 ) -> ALSModel:
-    """ALS on (u INT, i INT, rating) with explicit feedback."""
+    """ALS on (u INT, i INT, rating) with explicit feedback. The random start
+    depends on the number of blocks, so that follows the number of ratings by
+    default, never the cluster."""
     ensure_checkpoint_dir(obs.sparkSession)
-    nb = num_blocks or max(obs.sparkSession.sparkContext.defaultParallelism, 2)
+    nb = num_blocks or max(LEAST_BLOCKS, -(-obs.count() // RATINGS_PER_BLOCK))
     als = ALS(
         userCol="u",
         itemCol="i",
