@@ -5,6 +5,12 @@ from txmine.operators import baskets as B
 from txmine.schema import SEG
 
 
+def test_rows_without_a_beacon_make_no_basket(spark):
+    rows = basket_rows(spark, [(SEG_A, None, "x"), (SEG_A, None, "y"), (SEG_A, 1, "x"), (SEG_A, 1, "z")])
+    assert [(r["beacon_id"], r["items"]) for r in B.segment_transactions(rows).collect()] == [(1, ["x", "z"])]
+    assert {(r["beacon_id"], r["n_rows"]) for r in B.qualifying_beacons(rows).collect()} == {(None, 2), (1, 2)}
+
+
 def _rows(spark):
     return basket_rows(
         spark,

@@ -5,9 +5,9 @@ in that segment carry an item (rows are counted, repeats and reloads too).
 Its basket holds the distinct items of *all* its rows, whatever segment they
 carry, so one beacon may have the same basket in several segments.
 
-Everything below shuffles on ``beacon_id`` once: both the per-beacon item set
-and the per-(segment, beacon) row count are aggregates over data already hash
-partitioned by beacon, and Spark reuses that partitioning for their join.
+Baskets take one scan and one shuffle, on ``beacon_id``: rows are reduced per
+beacon and segment, then per beacon, and each beacon's basket is handed to the
+segments in which it qualifies.
 """
 
 from __future__ import annotations
@@ -66,40 +66,39 @@ def _lines(basket_item: DataFrame) -> DataFrame:
     ).repartition("beacon_id")
 
 
-def _beacon_items(lines: DataFrame) -> DataFrame:
-    return (
-        lines.where(F.col("item").isNotNull())
-        .groupBy("beacon_id")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+def _baskets(basket_item: DataFrame) -> DataFrame:
+    """Qualifying (segment, beacon) pairs with the beacon's ``items`` and those
+    of its rows in the segment (``own_items``). Rows without a beacon belong to
+    no order, so they make no basket."""
+    qualifies = F.col("_valid") & (F.col("n_rows") >= MIN_ROWS_PER_BEACON)
+    per_segment = (
+        _lines(basket_item.where(F.col("beacon_id").isNotNull()))
+        .where(F.col("item").isNotNull())
+        .groupBy("beacon_id", *SEG, "_valid")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.collect_set("item").alias("own_items"))
+    )
+    per_beacon = per_segment.groupBy("beacon_id").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("own_items")))).alias("items"),
+        F.collect_list(F.when(qualifies, F.struct(*SEG, "own_items"))).alias("segments"),
     )
+    return per_beacon.select("beacon_id", "items", F.explode("segments").alias("s")).select("s.*", "beacon_id", "items")
 
 
-def _qualifying(lines: DataFrame, with_own_items: bool = False) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    if with_own_items:
-        aggs.append(F.collect_set("item").alias("own_items"))
+def qualifying_beacons(basket_item: DataFrame) -> DataFrame:
+    """(segment, beacon) pairs with at least two item-carrying rows there. Rows
+    without a beacon are counted under NULL, to show how many there are."""
     return (
-        lines.where(F.col("_valid") & F.col("item").isNotNull())
-        .groupBy("beacon_id", *SEG)
-        .agg(*aggs)
+        basket_item.where(valid_segment() & item_of("order_code").isNotNull())
+        .groupBy(*SEG, "beacon_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") >= MIN_ROWS_PER_BEACON)
     )
 
 
-def qualifying_beacons(basket_item: DataFrame) -> DataFrame:
-    """(segment, beacon) pairs with at least two item-carrying rows there."""
-    return _qualifying(_lines(basket_item)).select(*SEG, "beacon_id", "n_rows")
-
-
 def segment_transactions(basket_item: DataFrame) -> DataFrame:
     """One basket per qualifying (segment, beacon): the beacon's distinct
     items from all of its rows, sorted by code point."""
-    lines = _lines(basket_item)
-    return (
-        _qualifying(lines)
-        .join(_beacon_items(lines), "beacon_id")
-        .select(*SEG, "beacon_id", "items", F.size("items").alias("n_items"))
-    )
+    return _baskets(basket_item).select(*SEG, "beacon_id", "items", F.size("items").alias("n_items"))
 
 
 def transaction_lines(transactions: DataFrame) -> DataFrame:
@@ -109,11 +108,10 @@ def transaction_lines(transactions: DataFrame) -> DataFrame:
 
 def cross_segment_beacons(basket_item: DataFrame) -> DataFrame:
     """Per segment: baskets that draw items from rows outside the segment."""
-    lines = _lines(basket_item)
-    per = _qualifying(lines, with_own_items=True).join(_beacon_items(lines), "beacon_id")
-    foreign = F.size("items") - F.size(F.array_intersect("items", "own_items"))
+    foreign = F.size("items") - F.size("own_items")
     return (
-        per.withColumn("_foreign", foreign)
+        _baskets(basket_item)
+        .withColumn("_foreign", foreign)
         .groupBy(*SEG)
         .agg(
             F.count(F.lit(1)).alias("n_transactions"),
