@@ -117,6 +117,10 @@ def test_pieces_equal_the_library():
         text = "".join(draw.choices("ab the  \n\t▁éñ日本😀1234.,<s></s>\r\x00ing tion", k=draw.randint(1, 40)))
         ids = [i for w in vocabulary.split((subwords.SPACE + text).replace(" ", subwords.SPACE)) for i in vocabulary.encode(w)]
         assert ids == library.encode(text) and vocabulary.decode(ids) == library.decode(ids)
+    words = ["".join(draw.choices("▁aethingñéos", k=draw.choice([1, 2, 5, 12, subwords.SHORT, 90]))) for _ in range(2000)]
+    words = [w for text in words for w in vocabulary.split(text)] + ["日", "\n", "a", "▁▁▁▁▁"]
+    assert vocabulary.encode_words(words) == [vocabulary.encode(w) for w in words]
+    assert vocabulary.encode_words([]) == []
 
 
 def test_longest_url_rule_wins(spark):

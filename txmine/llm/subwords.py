@@ -4,9 +4,10 @@ A text's symbols start as single characters. An agenda holds the adjacent
 pairs that the vocabulary joins, best score first and leftmost among equals;
 each step joins the next pair that still stands. Characters outside the
 vocabulary become their UTF-8 bytes. No piece reaches from a word into the
-space after it, so words are encoded one by one, and each distinct word once
-while a worker remembers it. The sentencepiece library encodes the same new
-words of each Arrow batch, and any difference stops the job.
+space after it, so words have agendas of their own, and each distinct word is
+encoded once while a worker remembers it. The agendas of a batch's new words
+are worked off side by side in numpy. The sentencepiece library encodes the
+same words, and any difference stops the job.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import heapq
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Distinct words that a worker remembers.
 REMEMBERED = 300_000
+#: Longer words get a heap each, as side by side they would hold up the others.
+SHORT = 40
+_NONE = np.iinfo(np.int64).max
 
 
 class MergeVocabulary:
@@ -44,6 +49,14 @@ class MergeVocabulary:
         joined = {c for p in longer for c in p} - {SPACE}
         if len(self.byte_id) != 256 or "\n" in joined or any(SPACE in p.lstrip(SPACE) for p in longer):
             raise ValueError("the vocabulary needs all byte pieces, and no piece that holds a line feed or reaches into the next word")
+        if (joined | {SPACE}) - self.id.keys():
+            raise ValueError("each character of a piece must be a piece")
+        self.letter = np.zeros(max(map(ord, joined | {SPACE})) + 1, np.int64)
+        for c in joined | {SPACE}:
+            self.letter[ord(c)] = self.id[c]
+        halves = [(self.id[p[:i]] * size + self.id[p[i:]], self.id[p]) for p in longer for i in range(1, len(p)) if p[:i] in self.id and p[i:] in self.id]
+        self.pair, self.joined = np.array(sorted(halves), np.int64).reshape(-1, 2).T.copy()
+        self.rank = np.unique([-self.score.get(i, 0.0) for i in pieces], return_inverse=True)[1]
         if lib.encode("Ａ  b ") != self.encode(f"{SPACE}Ａ  b ".replace(" ", SPACE)):
             raise ValueError("the model changes texts before it encodes them")
         letters = "".join(map(re.escape, sorted(joined)))
@@ -75,6 +88,51 @@ class MergeVocabulary:
                 ids += [self.id[p]] if p in self.id else [self.byte_id[b] for b in p.encode()]
         return ids
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """``encode`` for each of many words as ``split`` gives them."""
+        side_by_side = [i for i, w in enumerate(words) if 1 < len(w) <= SHORT]
+        encoded = [[] if 1 < len(w) <= SHORT else self.encode(w) for w in words]
+        for i, ids in zip(side_by_side, self._merged([words[i] for i in side_by_side]), strict=True):
+            encoded[i] = ids
+        return encoded
+
+    def _merged(self, words: list[str]) -> list[list[int]]:
+        """Each step joins the next pair of every word's agenda; words without
+        one leave."""
+        if not words:
+            return []
+        size = np.array([len(w) for w in words])
+        part = self.letter[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        word = np.repeat(np.arange(len(words)), size)
+        joined, rank = self._pairs(part, word, np.arange(len(part)))
+        done = []
+        while len(part):
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            best = np.minimum.reduceat(np.where(rank == _NONE, _NONE, rank << 32 | np.arange(len(part))), first)
+            ready = np.repeat(best == _NONE, np.diff(np.append(first, len(part))))
+            done.append((word[ready], part[ready]))
+            left = best[best != _NONE] & 0xFFFFFFFF
+            part[left] = joined[left]
+            keep = ~ready
+            keep[left + 1] = False
+            place = np.cumsum(keep) - 1
+            part, word, joined, rank = part[keep], word[keep], joined[keep], rank[keep]
+            changed = np.concatenate([place[left], np.maximum(place[left] - 1, 0)])
+            joined[changed], rank[changed] = self._pairs(part, word, changed)
+        word, part = (np.concatenate(x) for x in zip(*done, strict=True))
+        ids = part[np.argsort(word, kind="stable")].tolist()
+        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _pairs(self, part: np.ndarray, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the symbols at some places join to with the next one, and the
+        place of that in the order of scores."""
+        after = np.minimum(at + 1, len(part) - 1)
+        pair = part[at] * self.library.get_piece_size() + part[after]
+        found = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
+        stands = (self.pair[found] == pair) & (word[at] == word[after]) & (after > at)
+        return self.joined[found], np.where(stands, self.rank[self.joined[found]], _NONE)
+
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding puts first."""
         text = b"".join(self.bytes.get(i, b"") for i in ids).decode(errors="replace")
@@ -103,7 +161,7 @@ class _Encoder:
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = list({w for words in found for w in words} - self.known.keys())
-        encoded = list(map(self.vocabulary.encode, new))
+        encoded = self.vocabulary.encode_words(new)
         self.vocabulary.check(new, encoded)
         decoded = self.vocabulary.bytes
         for word, ids in zip(new, encoded, strict=True):
