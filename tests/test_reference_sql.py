@@ -19,6 +19,7 @@ BASKET = [
     "item_frequency_by_segment",
     "top_items_per_segment",
     "item_pair_cooccurrence",
+    "item_code_spellings",
     "adaptive_min_support",
     "text_baskets_parse",
 ]

@@ -3,8 +3,15 @@ returns, gives a rule the same id in every run, and a second incremental run
 with nothing newly loaded leaves the stored rules as they are."""
 
 import tempfile
+from datetime import timedelta
 
+from pyspark.sql import functions as F
+
+from tests.fixtures import SEG_A, SEG_B, T0, basket_rows
+from txmine.operators import baskets
 from txmine.plans import rules_job
+from txmine.schema import SEG
+from txmine.sinks.tables import read_committed
 
 
 def _same_rows(a, b):
@@ -37,3 +44,35 @@ def test_incremental_rerun_without_new_rows_keeps_rules(spark, data_dir):
     second = rules_job.incremental_basket_rules(spark, root, out_dir=out)
     assert _same_rows(first, second)
     assert _same_rows(second, rules_job.final_rules(spark, out))
+
+
+def test_new_rows_of_one_segment_change_only_its_rules(spark, data_dir):
+    old = [(seg, order, code) for seg, first in ((SEG_A, 10), (SEG_B, 20)) for order in range(first, first + 3) for code in "xy"]
+    rows = basket_rows(spark, [*old, (SEG_A, 30, "x", 9), (SEG_A, 30, "z", 9)])
+    after = T0 + timedelta(days=5)
+    touched, near = baskets.rows_of_touched_segments(rows, after)
+    assert [tuple(r) for r in touched.collect()] == [SEG_A]
+    assert {r["beacon_id"] for r in near.collect()} == {10, 11, 12, 30}
+
+    stored = [(1, *SEG_A, 1, "old", 0.9, 5), (2, *SEG_B, 1, "old", 0.9, 5)]
+    root = f"{data_dir}/odd"
+    master = spark.createDataFrame(stored, spark.read.parquet(f"{root}/rules_master.parquet").schema)
+    detail = spark.createDataFrame([(1, "p"), (2, "q")], "master_id long, order_code string")
+    out = _out_dir()
+    _, final = rules_job.run_rules_refresh(spark, rows, master, detail, out, loaded_after=after)
+    got = {(r["catalog_id"], *r["antecedent"], r["consequent"], r["confidence"]) for r in final.collect()}
+    # z is in one of four baskets, which reaches the support of 0.2.
+    a = SEG_A[-1]
+    assert got == {(a, "y", "x", 1.0), (a, "z", "x", 1.0), (SEG_B[-1], "q", "old", 0.9)}
+    report = rules_job.rules_run_report(spark, root, out).collect()
+    assert [tuple(r) for r in report] == [(*SEG_A, 4, 5, 2)]
+
+
+def test_run_report_counts_the_committed_rules(spark, data_dir):
+    out = _out_dir()
+    rules_job.basket_rules_refresh(spark, f"{data_dir}/sf0.001", out_dir=out)
+    report = rules_job.rules_run_report(spark, f"{data_dir}/sf0.001", out)
+    stored = read_committed(spark, out, "rules_master").groupBy(*SEG).agg(F.count(F.lit(1)).alias("n"))
+    both = report.join(stored, SEG, "left")
+    assert report.count() > 0
+    assert both.where(F.coalesce("n", F.lit(0)) != F.col("n_rules")).count() == 0

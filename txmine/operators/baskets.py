@@ -12,6 +12,8 @@ segments in which it qualifies.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +86,16 @@ def _baskets(basket_item: DataFrame) -> DataFrame:
     return per_beacon.select("beacon_id", "items", F.explode("segments").alias("s")).select("s.*", "beacon_id", "items")
 
 
+def rows_of_touched_segments(basket_item: DataFrame, loaded_after: datetime) -> tuple[DataFrame, DataFrame]:
+    """The valid segments of all orders with a row loaded after a time, and
+    every row of each order that has a row in one of them. Baskets built from
+    these rows are complete in those segments, and in no others."""
+    fresh = basket_item.where(F.col("loaded_at") > F.lit(loaded_after)).select("beacon_id").distinct()
+    touched = basket_item.where(valid_segment()).join(fresh, "beacon_id", "left_semi").select(*SEG).distinct()
+    orders = basket_item.join(touched, SEG, "left_semi").select("beacon_id").distinct()
+    return touched, basket_item.join(orders, "beacon_id", "left_semi")
+
+
 def qualifying_beacons(basket_item: DataFrame) -> DataFrame:
     """(segment, beacon) pairs with at least two item-carrying rows there. Rows
     without a beacon are counted under NULL, to show how many there are."""
@@ -153,6 +165,29 @@ def mineable_segments(transactions: DataFrame, min_support: float = DEFAULT_MIN_
     )
 
 
+#: Full-width digits and lower-case letters with what they count as, then white space, which counts as nothing.
+_SPELLED = "０１２３４５６７８９" + "abcdefghijklmnopqrstuvwxyz" + "\t\n\v\f\r \u00a0\u3000"
+_MEANT = "0123456789" + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def item_code_spellings(basket_item: DataFrame) -> DataFrame:
+    """Codes that were typed in several ways, which splits their support in
+    mining, with the rows that the less frequent spellings hold."""
+    item = F.trim("order_code")
+    spelling = (
+        basket_item.where(item != "")
+        .groupBy(item.alias("item"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("code", F.translate("item", _SPELLED, _MEANT))
+        .where("code != ''")
+    )
+    main = F.array_min(F.collect_list(F.struct((-F.col("n")).alias("less"), "item")))
+    several = spelling.groupBy("code").agg(F.sort_array(F.collect_list("item")).alias("spellings"), F.sum("n").alias("n_rows"), main.alias("main"))
+    return several.where(F.size("spellings") > 1).select(
+        "code", "spellings", "n_rows", F.col("main.item").alias("main_spelling"), (F.col("n_rows") + F.col("main.less")).alias("split_rows")
+    )
+
+
 def gated_out_segments(counts: DataFrame, rules_master: DataFrame) -> DataFrame:
     """Valid segments under the gate, with how many stored rules they keep."""
     stored = rules_master.groupBy(*SEG).agg(F.count(F.lit(1)).alias("stored_rules"))

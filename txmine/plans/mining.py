@@ -74,6 +74,10 @@ def top_items_per_segment(spark: SparkSession, root: str) -> DataFrame:
     return B.top_items_per_segment(item_frequency_by_segment(spark, root), 10)
 
 
+def item_code_spellings(spark: SparkSession, root: str) -> DataFrame:
+    return B.item_code_spellings(_basket_item(spark, root))
+
+
 def item_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     tx = B.segment_transactions(_basket_item(spark, root))
     return B.item_pair_cooccurrence(tx, B.item_frequency_by_segment(tx))

@@ -277,3 +277,23 @@ TEXT_BASKET_ITEMSETS_SQL = f"WITH {_one_set_itemsets(_TEXT_BASKETS)} SELECT * FR
 TEXT_BASKET_RULES_SQL = f"""
 WITH {_one_set_itemsets(_TEXT_BASKETS)}, {_ONE_SET_RULES}
 SELECT antecedent, consequent, confidence, freq_itemset, freq_antecedent FROM rules"""
+
+ITEM_CODE_SPELLINGS_SQL = r"""
+WITH items AS (
+    SELECT trim(order_code, ' ') AS item, count(*) AS n
+    FROM basket_item
+    WHERE trim(order_code, ' ') <> ''
+    GROUP BY 1
+), coded AS (
+    SELECT *, translate(
+        regexp_replace(item, '[\x{09}-\x{0D}\x{20}\x{A0}\x{3000}]', '', 'g'),
+        '０１２３４５６７８９abcdefghijklmnopqrstuvwxyz', '0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code
+    FROM items
+)
+SELECT code, list(item ORDER BY item) AS spellings, sum(n)::BIGINT AS n_rows,
+       first(item ORDER BY n DESC, item) AS main_spelling, (sum(n) - max(n))::BIGINT AS split_rows
+FROM coded
+WHERE code <> ''
+GROUP BY code
+HAVING count(*) > 1
+"""

@@ -99,6 +99,19 @@ def segment_user_top5(spark: SparkSession, root: str) -> DataFrame:
     return segment_top_k(valid, TOP_K)
 
 
+def recommend_for_user(spark: SparkSession, root: str, user: int = 2) -> DataFrame:
+    """Top items of one user in each segment where the user has ratings, from
+    the models of the refresh. For a user without ratings, the one with
+    ratings in the most segments is taken (the smallest id among equals)."""
+    valid = materialize(_valid(spark, root), "valid-ratings")
+    if valid.where(F.col("user_id") == user).isEmpty():
+        segments = valid.select("user_id", *SEG).distinct().groupBy("user_id").count()
+        widest = segments.orderBy(F.desc("count"), "user_id").first()
+        user = widest["user_id"] if widest else user
+    fz = GroupFactorization(valid.select(*SEG, "user_id", "order_code_id", "rating"), SEG)
+    return top_k_items(fz.user_factors().where(F.col("user_id") == user), fz.item_factors(), SEG, TOP_K)
+
+
 def run_recommend_refresh(
     spark: SparkSession, rating: DataFrame, stored: DataFrame, out_dir: str, k: int = TOP_K
 ) -> str:
@@ -121,23 +134,24 @@ def rating_recommend_refresh(spark: SparkSession, root: str, out_dir: str | None
     return read_committed(spark, out_dir, "order_code_recommendation")
 
 
+def _holdout(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ratings with their split and the prediction of the models that
+    were fitted on the training rows."""
+    valid = materialize(_valid(spark, root).withColumn("split", RT.split_column()), "split-ratings")
+    train = valid.where(F.col("split") == "train")
+    return GroupFactorization(train.select(*SEG, "user_id", "order_code_id", "rating"), SEG).predict(valid)
+
+
 def als_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Fit every segment on its training rows; predict all valid rows."""
-    valid = materialize(
-        _valid(spark, root).withColumn("split", RT.split_column()), "split-ratings"
-    )
-    train = valid.where(F.col("split") == "train")
-    fz = GroupFactorization(train.select(*SEG, "user_id", "order_code_id", "rating"), SEG)
-    return fz.predict(valid).select("rating_id", "split", "prediction")
+    return _holdout(spark, root).select("rating_id", "split", "prediction")
 
 
 def als_holdout_rmse(spark: SparkSession, root: str) -> DataFrame:
     """RMSE over train and over test rows per segment (rows with a
     prediction only)."""
-    pred = als_holdout_predictions(spark, root)
-    valid = _valid(spark, root).select("rating_id", *SEG, "rating")
-    j = pred.join(valid, "rating_id").where(F.col("prediction").isNotNull())
-    return j.groupBy(*SEG, "split").agg(
+    predicted = _holdout(spark, root).where(F.col("prediction").isNotNull())
+    return predicted.groupBy(*SEG, "split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"),
     )

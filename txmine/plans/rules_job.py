@@ -53,12 +53,18 @@ def run_rules_refresh(
     """Mine, replace and commit master, detail and run-report tables.
 
     With ``loaded_after`` only mineable segments touched by rows loaded after
-    it are re-mined. Returns the committed version and the final master rows
+    it are re-mined, and baskets are built and reported for no others. Returns the committed version and the final master rows
     with their antecedents, built from the same materialized rules that were
     committed (reading the detail table back would shuffle all of it again).
     """
+    high_water = basket_item.agg(F.max("loaded_at")).first()[0]
+    if loaded_after is not None:
+        near, basket_item = B.rows_of_touched_segments(basket_item, loaded_after)
+        near, basket_item = materialize(near, "touched-segments"), materialize(basket_item, "touched-orders")
     tx = materialize(B.segment_transactions(basket_item), "segment-transactions")
     counts = B.segment_transaction_counts(basket_item, tx, support)
+    if loaded_after is not None:
+        counts = counts.join(near, SEG, "left_semi")
     to_mine = counts.where("mineable").select(*SEG, "n_transactions", "min_count")
     if loaded_after is not None:
         fresh = basket_item.where(F.col("loaded_at") > F.lit(loaded_after)).select("beacon_id").distinct()
@@ -96,7 +102,6 @@ def run_rules_refresh(
             F.coalesce("n_rules", F.lit(0)).cast("bigint").alias("n_rules"),
         )
     )
-    high_water = basket_item.agg(F.max("loaded_at")).first()[0]
     version = commit_tables(
         spark,
         out_dir,
@@ -154,6 +159,16 @@ def basket_rules_refresh(spark: SparkSession, root: str, out_dir: str | None = N
     return final
 
 
+def rules_run_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Baskets, itemsets and rules of each segment that the newest committed
+    run below ``out_dir`` mined. Without a folder, the job runs first."""
+    if out_dir is None:
+        out_dir = new_work_dir(spark, "rules-job")
+        basket_rules_refresh(spark, root, out_dir)
+    report = read_committed(spark, out_dir, "run_report").where("replaced")
+    return report.select(*SEG, "n_transactions", "n_itemsets", "n_rules")
+
+
 PREVIOUS_RUN_END = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
 
