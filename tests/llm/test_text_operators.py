@@ -49,6 +49,20 @@ def test_later_repeated_lines_go_and_the_rest_stays(spark):
     assert line_dedup.remove_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_shared_passages_of_51_words_go_whatever_their_lines(spark):
+    """One sentence without an end, in other surroundings and line breaks."""
+    draw = random.Random(11)
+    texts, passages = [], [prose(draw, 51) for _ in range(60)]
+    for joint in (" ", "\n"):
+        texts += [" ".join(prose(draw, draw.randint(0, 60))) + " " + joint.join(p) + " " + " ".join(prose(draw, 40)) for p in passages]
+    out = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert all(out[i]["text"] == texts[i] for i in range(60))
+    for i, passage in enumerate(passages, 60):
+        left = out[i]["text"].split()
+        gone = len(texts[i].split()) - len(left)
+        assert line_dedup.RUN <= gone <= 51 and set(texts[i].split()) - set(left) <= set(passage)
+
+
 def test_fingerprints_add_up_over_paragraphs(spark):
     row = spark.createDataFrame([("a b.\nc d.\n", "c d.\na b.\n", "a b.\n", "c d.\n", "x")], "a string, b string, p string, q string, r string")
     f = {c: fingerprints.fingerprint(F.col(c)) for c in row.columns}

@@ -111,6 +111,13 @@ def all_words(column: pa.Array) -> Words:
     return Words(*map(np.concatenate, zip(*parts, strict=True)))
 
 
+def run_hashes(value: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every ``size`` neighbouring words, from the words' hashes."""
+    total = np.zeros(len(value) + 1, np.uint64)
+    np.cumsum(value * _power_table("up", len(value)), out=total[1:])
+    return mix((total[size:] - total[:-size]) * _power_table("down", len(total))[: len(total) - size])
+
+
 def row_groups(column: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``limit`` bytes of text each, at most
     65,536 rows; one longer text is a range of its own."""
