@@ -74,6 +74,13 @@ def test_fingerprints_add_up_over_paragraphs(spark):
     assert tuple(got) == (True, True, True, False)
 
 
+def test_fingerprints_ignore_order_without_a_last_line_feed(spark):
+    texts = ["x y\nA b. C d.\nz", "z\nC d.\nx y\nA b.", "A b. z\nC d. x y", "x y\nA b. C d."]
+    rows = frame(spark, texts).select("doc_id", fingerprints.as_text(fingerprints.fingerprint(F.col("text"))).alias("f")).collect()
+    f = {r["doc_id"]: r["f"] for r in rows}
+    assert f[0] == f[1] == f[2] != f[3]
+
+
 def test_license_notices(spark):
     texts = ["Words.\nReleased under the MIT license\nMore.", "All rights reserved.", None, "", "licensed under the apache license version 2.0"]
     out = {r["doc_id"]: r["licenses"] for r in licenses.licensed_documents(frame(spark, texts)).collect()}

@@ -1,6 +1,7 @@
 """Fingerprints of documents that add up over their paragraphs.
 
-A paragraph (a line, or a sentence of it) hashes to a vector of 120 bits. A
+A paragraph (a line, or a sentence of it, without the line feed or space after
+it) hashes to a vector of 120 bits; empty lines are no paragraphs. A
 document's fingerprint is the sum of its paragraphs' vectors, each entry modulo
 2^20. So the order of paragraphs does not matter, documents with the same
 paragraphs have the same fingerprint, and a paragraph can be added or taken out
@@ -18,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARAGRAPH_END = r"(?<=\n)|(?<=[.!?] )"
+_PARAGRAPH_END = r"\r?\n|(?<=[.!?]) "
 _ENTRY_BITS, _ENTRY = 20, (1 << 20) - 1
 _BITS = 1 | 1 << 20 | 1 << 40
 _ALL = (1 << 60) - 1
@@ -39,10 +40,14 @@ def _sum_of(hashes: Column) -> Column:
     return F.transform(F.array(*map(F.lit, range(_ENTRY_BITS))), entry)
 
 
+def _paragraphs(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _PARAGRAPH_END, -1), "")
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text. A null text counts as empty, and an empty
-    text is one empty paragraph."""
-    paragraphs = F.split(F.coalesce(text, F.lit("")), _PARAGRAPH_END, -1)
+    text has no paragraphs."""
+    paragraphs = _paragraphs(text)
     halves = F.struct(*(F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(seed))).alias(f"h{seed}") for seed in (1, 2)))
     return _once(halves, lambda h: F.concat(_sum_of(h["h1"]), _sum_of(h["h2"])))
 
@@ -89,4 +94,4 @@ def likeness(a: Column, b: Column, paragraphs_a: Column, paragraphs_b: Column) -
 
 
 def paragraph_count(text: Column) -> Column:
-    return F.size(F.split(F.coalesce(text, F.lit("")), _PARAGRAPH_END, -1)).cast("double")
+    return F.size(_paragraphs(text)).cast("double")
