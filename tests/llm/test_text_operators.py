@@ -163,6 +163,20 @@ def test_main_text_of_pages():
     assert html_extract.main_text(None) == html_extract.main_text("") == html_extract.main_text("<p") == ""
 
 
+def test_names_of_surroundings_do_not_hide_the_article():
+    """Invented pages."""
+    article = "<h1>Head</h1><p>First part.</p><div class='comments'><article><p>I liked this.</p></article></div>"
+    pages = [
+        f"<body class='has-sidebar'><nav>Home</nav><article>{article}</article></body>",
+        f"<article class='post comments-open'>{article}</article>",
+        f"<div class='sidebar-layout'><p>Buy now</p><article>{article}</article></div>",
+        f"<form id='page'><main><div class='with-widget'><article>{article}</article></div></main></form>",
+    ]
+    assert [html_extract.main_text(page) for page in pages] == ["Head\nFirst part."] * 4
+    text = " ".join(["word"] * 60) + "."
+    assert html_extract.main_text(f"<div class='share-layout'><p>{text}</p></div>") == text
+
+
 def test_minimum_cut_equals_trying_all_labels():
     draw = random.Random(2)
     for _ in range(60):

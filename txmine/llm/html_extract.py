@@ -24,8 +24,10 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "object", "canvas"}
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = {"br", "hr", "img", "input", "link", "meta", "wbr", "area", "base", "col", "embed", "source", "track"}
-_AROUND = {"nav", "footer", "aside", "form", "head", "menu", "button", "dialog"}
+_AROUND = {"nav", "footer", "aside", "head", "menu", "button", "dialog"}
 _MAIN = {"article", "main"}
+#: Their names tell of the whole page or article, not of what it is.
+_UNNAMED = {"html", "body", *_MAIN}
 _AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notice|alert|popup|modal|menu|nav\w*|breadcrumbs?|sidebar|widget|"
     r"footer|masthead|related|share|social|newsletter|subscribe|promo|comments?|replies|disqus)(?:$|[\s_-])",
@@ -34,7 +36,8 @@ _AROUND_NAMES = re.compile(
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:content|article|post|entry|story|main)(?:$|[\s_-])", re.I)
 
 #: Weights of the classifier: place in the page, then wording.
-PLACED_MAIN, NAMED_MAIN, PLACED_AROUND, BASE, LINKED, WORDS, SENTENCE = 5.0, 2.0, -12.0, -0.1, -3.0, 0.08, 0.7
+PLACED_MAIN, NAMED_MAIN, NAMED_AROUND, PLACED_AROUND = 5.0, 2.0, -3.0, -12.0
+BASE, LINKED, WORDS, SENTENCE = -0.1, -3.0, 0.08, 0.7
 NEXT, SAME_ELEMENT = 0.5, 0.7
 
 
@@ -80,14 +83,18 @@ def page_blocks(source: str) -> list[tuple[str, float, int]]:
             elif tag not in _VOID:
                 if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_elements[-1][0] == tag:
                     open_elements.pop()
-                names = " ".join("".join(x) for x in _NAMES.findall(rest)) if rest else ""
+                names = " ".join("".join(x) for x in _NAMES.findall(rest)) if rest and tag not in _UNNAMED else ""
                 place = open_elements[-1][1]
-                if place >= 0:
-                    if tag in _AROUND or (tag == "header" and place < PLACED_MAIN) or _AROUND_NAMES.search(names):
+                if place > PLACED_AROUND:
+                    if tag in _AROUND or (tag == "header" and place < PLACED_MAIN):
                         place = PLACED_AROUND
                     elif tag in _MAIN:
-                        place = PLACED_MAIN
-                    elif _MAIN_NAMES.search(names):
+                        # Comments below an article are often articles themselves.
+                        if place >= 0 or all(x[0] != "article" for x in open_elements):
+                            place = PLACED_MAIN
+                    elif tag == "form" or _AROUND_NAMES.search(names):
+                        place = NAMED_AROUND
+                    elif place >= 0 and _MAIN_NAMES.search(names):
                         place = max(place, NAMED_MAIN)
                 made += 1
                 open_elements.append((tag, place, made))
