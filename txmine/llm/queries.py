@@ -6,16 +6,19 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmine.llm import (
     decontaminate,
+    hidden_secrets,
     html_extract,
     licenses,
     line_dedup,
     ngram_join,
     ngram_model,
+    periodic_runs,
+    phrases,
     subwords,
     toxicity,
     url_filter,
@@ -100,3 +103,47 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     model = ngram_model.fit_pair_model(docs.where(~held_out))
     scores = ngram_model.score_texts(docs, model)
     return scores.select("*", held_out.alias("held_out"), F.lit(int(model.words[1])).cast("long").alias("train_tokens"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(table(spark, root, "documents"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets: counts and a digest of those that stand
+    there as they are, and all spans, also of encoded ones."""
+    found = hidden_secrets.find_secrets(table(spark, root, "documents"))
+    plain = F.filter("secrets", lambda s: F.size(s["layers"]) == 0)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, hidden_secrets.KINDS),
+        F.sha2(joined(plain), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+        "complete",
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of each document, and digests of all its runs and of its
+    text with every run cut to one period."""
+    found = periodic_runs.collapse_runs(docs)
+    first = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("first", first).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("first.start").alias("start"),
+        (-F.col("first.shorter")).alias("length"),
+        F.col("first.period").alias("period"),
+        F.floor(-F.col("first.shorter") * 1000 / F.col("first.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
