@@ -36,8 +36,8 @@ HELD_SHARE = 50
 TOP = 2000
 
 #: Phrases in one trie, and the number of buckets as a power of two.
-BLOCK, BUCKET_BITS = 1 << 20, 26
-BATCH_BYTES = 1 << 21
+BLOCK, BUCKET_BITS = 1 << 19, 26
+BATCH_BYTES = 1 << 19
 
 #: Transitions read six bits of a word's number at a time.
 _RADIX_BITS = 6
@@ -253,7 +253,7 @@ def count_phrases(trie: Trie, value: np.ndarray, piece: np.ndarray) -> np.ndarra
 
 
 def _counted(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """``words`` and ``n``, the exact number of occurrences of each candidate."""
+    """``words``, their hash ``gram`` and ``n``, the exact number of occurrences, of each candidate."""
     spark = docs.sparkSession
     blocks = candidates.count() // BLOCK + 1
     parts = None
@@ -270,11 +270,12 @@ def _counted(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
                 for low, high in row_groups(batch["text"], BATCH_BYTES):
                     found = _tokens(batch.slice(low, high - low))
                     n += count_phrases(trie.value, found.value, found.piece)
-            words = signed(trie.value.phrases[n > 0].ravel())
-            words = pa.FixedSizeListArray.from_arrays(pa.array(words), size).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([words, pa.array(n[n > 0])], ["words", "n"])
+            found = trie.value.phrases[n > 0].ravel()
+            words = pa.FixedSizeListArray.from_arrays(pa.array(signed(found)), size).cast(pa.list_(pa.int64()))
+            gram = pa.array(signed(_grams(found, size)[::size]))
+            yield pa.RecordBatch.from_arrays([words, gram, pa.array(n[n > 0])], ["words", "gram", "n"])
 
-        part = docs.mapInArrow(task, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n"))
+        part = docs.mapInArrow(task, "words array<long>, gram long, n long").groupBy("words", "gram").agg(F.sum("n").alias("n"))
         part = materialize(part, "phrase-counts")
         trie.unpersist()
         parts = part if parts is None else parts.union(part)
@@ -303,28 +304,13 @@ def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     for size in range(2, longest + 1):
         found = _candidates(docs, size, below, _full_buckets(docs, size, below, least))
         frequent = _counted(docs, found, size).where(F.col("n") >= least)
-        counts = counts.union(frequent)
+        counts = counts.union(frequent.select("words", "n"))
         named = found if named is None else named.union(found)
         if size < longest:
-            below = filter_bits(_with_gram_hash(frequent), "gram")
+            below = filter_bits(frequent, "gram")
     return _best(words, counts, named, top)
 
 
-def _with_gram_hash(frequent: DataFrame) -> DataFrame:
-    """The hash that texts give these phrases, as ``gram``."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                words = batch["words"].flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)
-                gram = words[:, 0]
-                for k in range(1, words.shape[1]):
-                    gram = mix(gram * np.uint64(3) + words[:, k])
-                yield pa.RecordBatch.from_arrays([pa.array(signed(gram))], ["gram"])
-
-    return frequent.select("words").mapInArrow(task, "gram long")
-
-
 def _best(words: DataFrame, counts: DataFrame, named: DataFrame, top: int) -> DataFrame:
     long = counts.where(F.size("words") > 1).withColumnRenamed("n", "a")
     cuts = long.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("cut"))
