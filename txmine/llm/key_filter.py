@@ -13,34 +13,34 @@ from txmine.llm.text import mix
 BITS = 25
 
 
-def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     spread = mix(keys.view(np.uint64))
-    return (spread >> np.uint64(64 - BITS)).astype(np.int64), ((spread >> np.uint64(8)) & np.uint64((1 << BITS) - 1)).astype(np.int64)
+    return (spread >> np.uint64(64 - size)).astype(np.int64), ((spread >> np.uint64(8)) & np.uint64((1 << size) - 1)).astype(np.int64)
 
 
-def filter_bits(keys: DataFrame, column: str) -> np.ndarray:
-    """One bit array for all tasks: each task folds its keys into an array of
-    its own, and Spark joins the arrays piece by piece."""
+def filter_bits(keys: DataFrame, column: str, size: int = BITS) -> np.ndarray:
+    """One array of 2^size bits for all tasks: each task folds its keys into an
+    array of its own, and Spark joins the arrays piece by piece."""
 
     def task(batches):
         import pyarrow as pa
 
-        bits = np.zeros(1 << BITS, bool)
+        bits = np.zeros(1 << size, bool)
         for batch in batches:
-            for places in _places(batch[column].to_numpy(zero_copy_only=False)):
+            for places in _places(batch[column].to_numpy(zero_copy_only=False), size):
                 bits[places] = True
         words = np.packbits(bits).view(np.int64)
         used = np.flatnonzero(words)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(words[used])], ["place", "word"])
 
     words = keys.select(column).mapInArrow(task, "place long, word long").groupBy("place").agg(F.bit_or("word").alias("word")).toArrow()
-    joined = np.zeros((1 << BITS) // 64, np.int64)
+    joined = np.zeros((1 << size) // 64, np.int64)
     joined[words["place"].to_numpy()] = words["word"].to_numpy()
     return joined.view(np.uint8)
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     found = np.ones(len(keys), bool)
-    for places in _places(keys):
+    for places in _places(keys, (8 * len(bits)).bit_length() - 1):
         found &= (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
     return found

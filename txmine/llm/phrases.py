@@ -1,8 +1,8 @@
 """Phrases whose words belong together, mined level by level.
 
 A phrase can only be frequent if every phrase inside it is. So each level takes
-the runs of words whose parts were frequent one level below, adds them up in
-hashed buckets, and keeps as candidates those in buckets that reach the required
+the runs of words whose parts were frequent one level below, adds them up by
+their hashes, and keeps as candidates those whose hashes may reach the required
 count. Candidates go to the tasks as tries in double arrays. There numpy moves
 all positions of a text one word at a time, drops the positions that fall out of
 the trie, and counts the phrases reached; Spark sums the tasks' counts.
@@ -35,9 +35,11 @@ HELD_SHARE = 50
 #: Phrases that each language returns.
 TOP = 2000
 
-#: Phrases in one trie, and the number of buckets as a power of two.
-BLOCK, BUCKET_BITS = 1 << 19, 26
+#: Phrases in one trie.
+BLOCK = 1 << 19
 BATCH_BYTES = 1 << 19
+#: Hashes are added up in so many parts, and in pieces of so many entries before they are sent.
+_PARTS, _PIECE = 1 << 10, 1 << 20
 
 #: Transitions read six bits of a word's number at a time.
 _RADIX_BITS = 6
@@ -83,28 +85,19 @@ def _grams(value: np.ndarray, size: int) -> np.ndarray:
     return gram
 
 
-def _over_texts(docs: DataFrame, shared, schema: str, rows_of) -> DataFrame:
-    """``rows_of`` on the tokens of each part of ``docs``, with what all tasks share."""
-    held = docs.sparkSession.sparkContext.broadcast(shared)
-    names = [c.split()[0] for c in schema.split(", ")]
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """``lang``, ``word`` (its hash) and ``n`` for every word."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in row_groups(batch["text"], BATCH_BYTES):
+            for low, high in row_groups(batch["text"]):
                 part = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays(rows_of(part, _tokens(part), held.value), names)
+                found = _tokens(part)
+                value, first, n = np.unique(found.value, return_index=True, return_counts=True)
+                lang = part["lang"].take(pa.array(found.doc[first]))
+                yield pa.RecordBatch.from_arrays([lang, pa.array(signed(value)), pa.array(n)], ["lang", "word", "n"])
 
-    return docs.mapInArrow(task, schema)
-
-
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``word`` (its hash) and ``n`` for every word."""
-
-    def rows(part: pa.RecordBatch, found: Tokens, _) -> list[pa.Array]:
-        value, first, n = np.unique(found.value, return_index=True, return_counts=True)
-        return [part["lang"].take(pa.array(found.doc[first])), pa.array(signed(value)), pa.array(n)]
-
-    counts = _over_texts(docs, None, "lang string, word long, n long", rows).groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(task, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     return materialize(counts, "word-counts")
 
 
@@ -117,19 +110,60 @@ def _possible(found: Tokens, size: int, below: np.ndarray) -> tuple[np.ndarray,
     return at, _grams(found.value, size)[at]
 
 
-def _full_buckets(docs: DataFrame, size: int, below: np.ndarray, least: int) -> np.ndarray:
-    """One bit for each bucket: whether its phrases together reach ``least``."""
+def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sums of their counts."""
+    key, n = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(key)
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    return key[first], np.add.reduceat(n, first) if len(first) else n
 
-    def rows(part: pa.RecordBatch, found: Tokens, below: np.ndarray) -> list[pa.Array]:
-        bucket, n = np.unique(_possible(found, size, below)[1] >> np.uint64(64 - BUCKET_BITS), return_counts=True)
-        return [pa.array(bucket.astype(np.int32)), pa.array(n.astype(np.int32))]
 
-    counts = _over_texts(docs, below, "bucket int, n int", rows).groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.expr("shiftleft(1L, bucket & 63)")
-    words = counts.groupBy(F.shiftright("bucket", 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    full = np.zeros((1 << BUCKET_BITS) // 64, np.int64)
-    full[words["place"].to_numpy()] = words["bits"].to_numpy()
-    return full.view(np.uint64)
+def _maybe_frequent(docs: DataFrame, size: int, below: np.ndarray, least: int) -> DataFrame:
+    """``gram``, the hashes of possible phrases that together occur ``least`` times.
+
+    There are about as many hashes as words. So tasks send them as a few long
+    arrays, by the first bits of the hash, and add these up array by array."""
+    held = docs.sparkSession.sparkContext.broadcast(below)
+    low_bits = np.uint64(64 - (_PARTS.bit_length() - 1))
+
+    def send(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        key, n = _added_up(keys, counts)
+        ends = np.searchsorted(key >> low_bits, np.arange(_PARTS + 1, dtype=np.uint64)).astype(np.int32)
+        full = pa.array(np.flatnonzero(ends[1:] > ends[:-1]))
+        bounds = pa.array(ends)
+        columns = [pa.array(np.arange(_PARTS, dtype=np.int32)), *(pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (signed(key), n.astype(np.int32)))]
+        return pa.RecordBatch.from_arrays([c.take(full) for c in columns], ["part", "gram", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, waiting = [], [], 0
+        for batch in batches:
+            for low, high in row_groups(batch["text"], BATCH_BYTES):
+                key, n = np.unique(_possible(_tokens(batch.slice(low, high - low)), size, held.value)[1], return_counts=True)
+                keys.append(key)
+                counts.append(n.astype(np.int32))
+                waiting += len(key)
+                if waiting > _PIECE:
+                    yield send(keys, counts)
+                    keys, counts, waiting = [], [], 0
+        if waiting:
+            yield send(keys, counts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, waiting, known = [], [], 0, 0
+        for batch in batches:
+            keys.append(batch["gram"].flatten().to_numpy().view(np.uint64))
+            counts.append(batch["n"].flatten().to_numpy().astype(np.int64))
+            waiting += len(keys[-1])
+            if waiting > max(_PIECE, known):
+                key, n = _added_up(keys, counts)
+                keys, counts, waiting, known = [key], [n], 0, len(key)
+        if keys:
+            key, n = _added_up(keys, counts)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(key[n >= least]))], ["gram"])
+
+    sent = docs.mapInArrow(count, "part int, gram array<long>, n array<int>")
+    return materialize(sent.repartition("part").mapInArrow(add, "gram long"), "phrase-hashes")
 
 
 def _as_text(folded: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
@@ -144,21 +178,33 @@ def _as_text(folded: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Arra
     return pc.utf8_rtrim(text, characters=" ")
 
 
-def _candidates(docs: DataFrame, size: int, below: np.ndarray, full: np.ndarray) -> DataFrame:
-    """``lang``, ``words`` (hashes) and ``phrase`` of each possible phrase in a full bucket."""
+def _candidates(docs: DataFrame, size: int, below: np.ndarray, least: int) -> DataFrame:
+    """``lang``, ``words`` (hashes) and ``phrase`` of each phrase that may occur ``least`` times."""
+    hashes = _maybe_frequent(docs, size, below, least)
+    # 32 bits or more for each hash let one in 250 others through. From 2^24 hashes on it is more.
+    bits = min(max((32 * hashes.count()).bit_length(), 16), 29)
+    held = docs.sparkSession.sparkContext.broadcast((below, filter_bits(hashes, "gram", bits)))
 
-    def rows(part: pa.RecordBatch, found: Tokens, shared: tuple[np.ndarray, np.ndarray]) -> list[pa.Array]:
-        below, full = shared
-        at, gram = _possible(found, size, below)
-        bucket = gram >> np.uint64(64 - BUCKET_BITS)
-        keep = (full[(bucket >> np.uint64(6)).astype(np.int64)] >> (bucket & np.uint64(63))) & np.uint64(1) == 1
-        at = at[keep][np.unique(gram[keep], return_index=True)[1]]
-        place = at[:, None] + np.arange(size)
-        words = pa.FixedSizeListArray.from_arrays(pa.array(signed(found.value[place].ravel())), size).cast(pa.list_(pa.int64()))
-        return [part["lang"].take(pa.array(found.doc[at])), words, _as_text(found.folded, found.start[place], found.stop[place])]
-
-    found = _over_texts(docs, (below, full), "lang string, words array<long>, phrase string", rows)
-    return materialize(found.distinct(), "phrase-candidates")
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below, frequent = held.value
+        seen = np.empty(0, np.uint64)
+        for batch in batches:
+            for low, high in row_groups(batch["text"], BATCH_BYTES):
+                part = batch.slice(low, high - low)
+                found = _tokens(part)
+                at, gram = _possible(found, size, below)
+                at, gram = at[may_hold(frequent, gram)], gram[may_hold(frequent, gram)]
+                gram, first = np.unique(gram, return_index=True)
+                place = np.searchsorted(seen, gram)
+                new = np.append(seen, ~gram[-1:])[np.minimum(place, len(seen))] != gram
+                seen = np.insert(seen, place[new], gram[new])
+                place = at[first[new]][:, None] + np.arange(size)
+                words = pa.FixedSizeListArray.from_arrays(pa.array(signed(found.value[place].ravel())), size).cast(pa.list_(pa.int64()))
+                lang = part["lang"].take(pa.array(found.doc[place[:, 0]]))
+                text = _as_text(found.folded, found.start[place], found.stop[place])
+                yield pa.RecordBatch.from_arrays([lang, words, text], ["lang", "words", "phrase"])
+
+    return materialize(docs.mapInArrow(task, "lang string, words array<long>, phrase string").distinct(), "phrase-candidates")
 
 
 class Trie(NamedTuple):
@@ -302,7 +348,7 @@ def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     below = filter_bits(words.where(F.col("n") >= least), "word")
     named = None
     for size in range(2, longest + 1):
-        found = _candidates(docs, size, below, _full_buckets(docs, size, below, least))
+        found = _candidates(docs, size, below, least)
         frequent = _counted(docs, found, size).where(F.col("n") >= least)
         counts = counts.union(frequent.select("words", "n"))
         named = found if named is None else named.union(found)
