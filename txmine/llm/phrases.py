@@ -40,6 +40,7 @@ BLOCK = 1 << 19
 BATCH_BYTES = 1 << 19
 #: Hashes are added up in so many parts, and in pieces of so many entries before they are sent.
 _PARTS, _PIECE = 1 << 10, 1 << 20
+_LOW_BITS = np.uint64(54)
 
 #: Transitions read six bits of a word's number at a time.
 _RADIX_BITS = 6
@@ -119,21 +120,24 @@ def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return key[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def _dealt(key: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
+    """One row for each ``part`` of the sorted keys, with the rows of ``columns`` as lists."""
+    ends = np.searchsorted(key >> _LOW_BITS, np.arange(_PARTS + 1, dtype=np.uint64)).astype(np.int32)
+    held = pa.array(np.flatnonzero(ends[1:] > ends[:-1]))
+    lists = [pa.ListArray.from_arrays(pa.array(ends), x).take(held) for x in columns.values()]
+    return pa.RecordBatch.from_arrays([held.cast(pa.int32()), *lists], ["part", *columns])
+
+
 def _maybe_frequent(docs: DataFrame, size: int, below: np.ndarray, least: int) -> DataFrame:
     """``gram``, the hashes of possible phrases that together occur ``least`` times.
 
     There are about as many hashes as words. So tasks send them as a few long
     arrays, by the first bits of the hash, and add these up array by array."""
     held = docs.sparkSession.sparkContext.broadcast(below)
-    low_bits = np.uint64(64 - (_PARTS.bit_length() - 1))
 
     def send(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
         key, n = _added_up(keys, counts)
-        ends = np.searchsorted(key >> low_bits, np.arange(_PARTS + 1, dtype=np.uint64)).astype(np.int32)
-        full = pa.array(np.flatnonzero(ends[1:] > ends[:-1]))
-        bounds = pa.array(ends)
-        columns = [pa.array(np.arange(_PARTS, dtype=np.int32)), *(pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (signed(key), n.astype(np.int32)))]
-        return pa.RecordBatch.from_arrays([c.take(full) for c in columns], ["part", "gram", "n"])
+        return _dealt(key, gram=pa.array(signed(key)), n=pa.array(n.astype(np.int32)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, waiting = [], [], 0
@@ -166,6 +170,20 @@ def _maybe_frequent(docs: DataFrame, size: int, below: np.ndarray, least: int) -
     return materialize(sent.repartition("part").mapInArrow(add, "gram long"), "phrase-hashes")
 
 
+def _with_new(seen: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys with others added, and which of these are new."""
+    place = np.searchsorted(seen, keys)
+    new = np.ones(len(keys), bool)
+    inside = place < len(seen)
+    new[inside] = seen[place[inside]] != keys[inside]
+    return np.insert(seen, place[new], keys[new]), new
+
+
+def _lists(words: np.ndarray) -> pa.Array:
+    """The rows of an array of word hashes."""
+    return pa.FixedSizeListArray.from_arrays(pa.array(signed(words.ravel())), words.shape[1]).cast(pa.list_(pa.int64()))
+
+
 def _as_text(folded: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
     """Words joined by one space: a row for each row of ``start`` and ``stop``."""
     size = (stop - start + 1).ravel()
@@ -185,26 +203,43 @@ def _candidates(docs: DataFrame, size: int, below: np.ndarray, least: int) -> Da
     bits = min(max((32 * hashes.count()).bit_length(), 16), 29)
     held = docs.sparkSession.sparkContext.broadcast((below, filter_bits(hashes, "gram", bits)))
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         below, frequent = held.value
-        seen = np.empty(0, np.uint64)
+        seen, waiting = np.empty(0, np.uint64), []
         for batch in batches:
             for low, high in row_groups(batch["text"], BATCH_BYTES):
                 part = batch.slice(low, high - low)
                 found = _tokens(part)
                 at, gram = _possible(found, size, below)
-                at, gram = at[may_hold(frequent, gram)], gram[may_hold(frequent, gram)]
-                gram, first = np.unique(gram, return_index=True)
-                place = np.searchsorted(seen, gram)
-                new = np.append(seen, ~gram[-1:])[np.minimum(place, len(seen))] != gram
-                seen = np.insert(seen, place[new], gram[new])
-                place = at[first[new]][:, None] + np.arange(size)
-                words = pa.FixedSizeListArray.from_arrays(pa.array(signed(found.value[place].ravel())), size).cast(pa.list_(pa.int64()))
+                held_here = may_hold(frequent, gram)
+                gram, first = np.unique(gram[held_here], return_index=True)
+                seen, new = _with_new(seen, gram)
+                place = at[held_here][first[new]][:, None] + np.arange(size)
                 lang = part["lang"].take(pa.array(found.doc[place[:, 0]]))
                 text = _as_text(found.folded, found.start[place], found.stop[place])
-                yield pa.RecordBatch.from_arrays([lang, words, text], ["lang", "words", "phrase"])
+                waiting.append(pa.RecordBatch.from_arrays([pa.array(gram[new]), lang, _lists(found.value[place]), text], ["gram", *names]))
+                if sum(x.num_rows for x in waiting) > _PIECE // 8:
+                    yield send(waiting)
+                    waiting = []
+        if waiting:
+            yield send(waiting)
+
+    def send(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(waiting).sort_by("gram").combine_chunks()
+        columns = {n: rows[n].combine_chunks() for n in ("gram", *names)}
+        return _dealt(columns["gram"].to_numpy(), **(columns | {"gram": columns["gram"].view(pa.int64())}))
+
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.uint64)
+        for batch in batches:
+            gram, first = np.unique(batch["gram"].flatten().to_numpy().view(np.uint64), return_index=True)
+            seen, new = _with_new(seen, gram)
+            yield pa.RecordBatch.from_arrays([batch[n].flatten().take(pa.array(first[new])) for n in names], names)
 
-    return materialize(docs.mapInArrow(task, "lang string, words array<long>, phrase string").distinct(), "phrase-candidates")
+    names = ["lang", "words", "phrase"]
+    sent = docs.mapInArrow(name, "part int, gram array<long>, lang array<string>, words array<array<long>>, phrase array<string>")
+    return materialize(sent.repartition("part").mapInArrow(once, "lang string, words array<long>, phrase string"), "phrase-candidates")
 
 
 class Trie(NamedTuple):
@@ -316,10 +351,9 @@ def _counted(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
                 for low, high in row_groups(batch["text"], BATCH_BYTES):
                     found = _tokens(batch.slice(low, high - low))
                     n += count_phrases(trie.value, found.value, found.piece)
-            found = trie.value.phrases[n > 0].ravel()
-            words = pa.FixedSizeListArray.from_arrays(pa.array(signed(found)), size).cast(pa.list_(pa.int64()))
-            gram = pa.array(signed(_grams(found, size)[::size]))
-            yield pa.RecordBatch.from_arrays([words, gram, pa.array(n[n > 0])], ["words", "gram", "n"])
+            found = trie.value.phrases[n > 0]
+            gram = pa.array(signed(_grams(found.ravel(), size)[::size]))
+            yield pa.RecordBatch.from_arrays([_lists(found), gram, pa.array(n[n > 0])], ["words", "gram", "n"])
 
         part = docs.mapInArrow(task, "words array<long>, gram long, n long").groupBy("words", "gram").agg(F.sum("n").alias("n"))
         part = materialize(part, "phrase-counts")
