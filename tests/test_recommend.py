@@ -2,12 +2,14 @@
 and lists for one user that agree with those for all."""
 
 import tempfile
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import SAMPLE_RATINGS, SEG_A, SEG_B, rating_rows
+from tests.fixtures import SAMPLE_RATINGS, SEG_A, SEG_B, T0, rating_rows
 from txmine.operators.ratings import clean_ratings
+from txmine.operators.similarity import similar_item_pairs
 from txmine.plans import recommend
 from txmine.sinks.tables import read_committed
 
@@ -63,6 +65,34 @@ def test_refresh_replaces_only_rated_segments(spark, tables):
     assert sorted(final) == sorted([(SEG_A[-1], u) for u in (1, 2, 3, 4) for _ in range(4)] + [(SEG_B[-1], 9)])
 
 
+def test_incremental_refresh_fits_only_rerated_segments(spark, tmp_path):
+    """The first segment has a new rating, the second only old ones."""
+    root, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    rows = [(SEG_A, u, i, r) for u, i, r in SAMPLE_RATINGS] + [(SEG_A, 1, 4, 1.0, 5000)]
+    rows += [(SEG_B, u, i, 4.0) for u in (1, 3) for i in (90, 91)]
+    rating_rows(spark, rows).write.parquet(f"{root}/user_order_code_rating.parquet")
+    stored = spark.createDataFrame([(*SEG_A, 9, 9, 1.0), (*SEG_B, 9, 9, 1.0), (*SEG_B, 9, 9, 1.0)], STORED)
+    stored.withColumn("recommendation_id", F.lit(1).cast("long")).write.parquet(f"{root}/order_code_recommendation.parquet")
+
+    def run(**more):
+        return sorted(tuple(r) for r in recommend.incremental_rating_recommend(spark, root, out, **more).collect())
+
+    final = run(since=T0 + timedelta(hours=4000))
+    assert sorted((r[5], r[6]) for r in final) == sorted([(SEG_A[-1], u) for u in (1, 2, 3, 4) for _ in range(4)] + [(SEG_B[-1], 9)] * 2)
+    assert run() == final  # starts from its own mark, after which nothing was rated
+    again = run(since=T0 + timedelta(hours=4000))  # the same ratings once more leave no double rows
+    assert [r[:8] for r in again] == [r[:8] for r in final]
+
+
+def test_pairs_of_a_user_in_many_blocks(spark):
+    """A user with more items than a block holds, and an item with nothing but zeros."""
+    rows = [(SEG_A, 1, i, float(i % 5)) for i in range(40)] + [(SEG_A, 2, i, 3.0) for i in range(0, 40, 3) if i % 5]
+    valid = clean_ratings(rating_rows(spark, rows))
+    few, many = (sorted(map(str, similar_item_pairs(valid, n).withColumn("similarity", F.round("similarity", 9)).collect())) for n in (1000, 3))
+    assert few == many and len(few) == 40 * 39 // 2
+    assert "similarity=None" in few[0]
+
+
 def test_holdout_error_covers_every_split_row(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     split = {r["rating_id"]: r["split"] for r in recommend.rating_split(spark, root).collect()}

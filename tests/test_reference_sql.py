@@ -27,6 +27,7 @@ MINED = [
     "frequent_itemsets",
     "itemsets_at_supports",
     "association_rules",
+    "non_redundant_rules",
     "rules_at_confidences",
     "rule_lift_support",
     "rule_size_histogram",
@@ -45,6 +46,7 @@ RATING = [
     "segment_users",
     "segment_rating_report",
     "repeated_ratings",
+    "similar_item_pairs",
     "item_rating_stats",
     "users_across_segments",
     "recommendation_coverage",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def valid_segments(rating: DataFrame) -> DataFrame:
     return rating.where(valid_segment()).select(*SEG).distinct()
 
 
+def rows_of_rerated_segments(valid: DataFrame, rated_after: datetime) -> DataFrame:
+    """All valid rows of the segments that have one rated after this time."""
+    return valid.join(valid.where(F.col("rated_at") > F.lit(rated_after)).select(*SEG).distinct(), SEG, "left_semi")
+
+
 def segment_users(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*SEG, "user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
 

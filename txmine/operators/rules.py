@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txmine.operators.common import ratio_at_least
 from txmine.schema import SEG
+from txmine.workspace import materialize
 
 DEFAULT_MIN_CONFIDENCE = 0.8
 
@@ -52,6 +53,45 @@ def association_rules(
     )
 
 
+def non_redundant_rules(
+    itemsets: DataFrame, key_cols: list[str], min_confidence: float = DEFAULT_MIN_CONFIDENCE
+) -> DataFrame:
+    """Rules that no shorter rule covers: none with the same consequent and a
+    part of the antecedent is at least as sure.
+
+    ``key_cols`` must hold ``seg_key``. The best confidence below an antecedent
+    is passed up one item at a time: each antecedent looks up the antecedents with
+    one item less, which already know the best of all their own parts. So rules
+    are never compared with each other, and a level is an equi-join. What is
+    certain covers everything above it and isn't passed on: an antecedent without
+    one of its parts is covered, and a level without rows is the last. Confidences
+    have 19 decimal places, which tells apart any two fractions over fewer than
+    three billion baskets.
+    """
+    exact = F.col("freq_itemset").cast("decimal(19,0)") / F.col("freq_antecedent").cast("decimal(19,0)")
+    columns = [*key_cols, "antecedent", "consequent", "confidence", "freq_antecedent", "freq_itemset"]
+    rules = candidate_rules(itemsets, key_cols).select(*columns, exact.alias("exact"), F.size("antecedent").alias("size"))
+    rules = materialize(rules, "candidate-rules", ["size"])
+    rule = ["seg_key", "antecedent", "consequent"]
+    level = rules.where("size = 1").withColumn("best", F.col("exact"))
+    kept, size = level.select(*columns), 1
+    while True:
+        size += 1
+        known = level.where("best < 1").select("seg_key", F.col("antecedent").alias("part"), "consequent", "best")
+        longer = rules.where(F.col("size") == size).withColumn("part", F.slice("antecedent", 1, size - 1))
+        longer = longer.join(known, ["seg_key", "part", "consequent"], "left_semi").drop("part")
+        parts = longer.select(*rule, F.explode("antecedent").alias("item"))
+        parts = parts.withColumn("part", F.array_except("antecedent", F.array("item")))
+        below = parts.join(known, ["seg_key", "part", "consequent"]).groupBy(*rule)
+        below = below.agg(F.max("best").alias("below"), F.count(F.lit(1)).alias("parts")).where(F.col("parts") == size)
+        level = longer.join(below, rule).withColumn("best", F.greatest("exact", "below"))
+        level = materialize(level, "best-confidences")
+        if level.isEmpty():
+            break
+        kept = kept.unionByName(level.where("exact > below").select(*columns))
+    return kept.where(ratio_at_least("freq_itemset", "freq_antecedent", min_confidence))
+
+
 def with_lift_support(
     rules: DataFrame, itemsets: DataFrame, counts: DataFrame | int, key_cols: list[str]
 ) -> DataFrame:

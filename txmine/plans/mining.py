@@ -16,6 +16,7 @@ from txmine.operators import rules as R
 from txmine.schema import SEG
 from txmine.sources import read_table
 from txmine.sources.text import parse_basket_lines
+from txmine.workspace import materialize
 
 SUPPORT = 0.2
 CONFIDENCE = 0.8
@@ -86,8 +87,6 @@ def item_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ itemsets
 def _mined(spark: SparkSession, root: str, support: float = SUPPORT):
     """Baskets (materialized once), mineable segments and their itemsets."""
-    from txmine.workspace import materialize
-
     tx = materialize(B.segment_transactions(_basket_item(spark, root)), "segment-transactions")
     mineable = B.mineable_segments(tx, support)
     itemsets = I.mine_by_segment(tx, mineable)
@@ -103,8 +102,6 @@ def itemsets_at_supports(spark: SparkSession, root: str) -> DataFrame:
     """Mine once at the lowest level, count every level from that result."""
     levels = (0.1, 0.2, 0.3, 0.5)
     from txmine.functions import exact_ceil
-    from txmine.workspace import materialize
-
     tx = materialize(B.segment_transactions(_basket_item(spark, root)), "segment-transactions")
     mineable = B.mineable_segments(tx, min(levels))
     its = I.mine_by_segment(tx, mineable).join(mineable.select(*SEG, "n_transactions"), SEG)
@@ -152,8 +149,6 @@ def _adaptive(counts: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets_adaptive(spark: SparkSession, root: str) -> DataFrame:
-    from txmine.workspace import materialize
-
     tx = materialize(B.segment_transactions(_basket_item(spark, root)), "segment-transactions")
     policy = _adaptive(B.segment_counts(tx))
     its = I.mine_by_segment(tx, policy)
@@ -167,8 +162,6 @@ def sampled_frequent_itemsets(
     a hash sample of about ``sample_size`` baskets (standard error of a
     support estimate <= 0.5 / sqrt(sample_size))."""
     from txmine.functions import exact_ceil
-    from txmine.workspace import materialize
-
     tx = materialize(B.segment_transactions(_basket_item(spark, root)), "segment-transactions")
     counts = B.segment_counts(tx).where(F.col("n_transactions") >= B.MIN_TRANSACTIONS)
     frac = F.when(
@@ -188,16 +181,12 @@ def sampled_frequent_itemsets(
 
 
 def frequent_itemsets_global(spark: SparkSession, root: str) -> DataFrame:
-    from txmine.workspace import materialize
-
     baskets = materialize(B.beacon_baskets(_basket_item(spark, root)), "beacon-baskets")
     n = baskets.count()
     return I.mine_one_set(baskets, I.exact_min_count(SUPPORT, n))
 
 
 def association_rules_global(spark: SparkSession, root: str) -> DataFrame:
-    from txmine.workspace import materialize
-
     baskets = materialize(B.beacon_baskets(_basket_item(spark, root)), "beacon-baskets")
     n = baskets.count()
     its = materialize(I.mine_one_set(baskets, I.exact_min_count(SUPPORT, n)), "global-itemsets")
@@ -209,8 +198,6 @@ def association_rules_global(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------- rules
 def _rules(spark: SparkSession, root: str):
-    from txmine.workspace import materialize
-
     tx, mineable, its = _mined(spark, root)
     its = materialize(its, "segment-itemsets")
     rules = R.association_rules(its, ["seg_key", *SEG], CONFIDENCE)
@@ -224,6 +211,15 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def non_redundant_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The rules without those that a shorter, equally sure rule already covers."""
+    _, mineable, its = _mined(spark, root)
+    rules = R.non_redundant_rules(materialize(its, "segment-itemsets"), ["seg_key", *SEG], CONFIDENCE)
+    return rules.join(mineable.select(*SEG, "n_transactions"), SEG).select(
+        *SEG, "antecedent", "consequent", "confidence", "freq_antecedent", "freq_itemset", "n_transactions"
+    )
+
+
 def rule_lift_support(spark: SparkSession, root: str) -> DataFrame:
     _, mineable, its, rules = _rules(spark, root)
     out = R.with_lift_support(rules, its, mineable, SEG)
@@ -243,8 +239,6 @@ def rule_size_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rules_at_confidences(spark: SparkSession, root: str) -> DataFrame:
-    from txmine.workspace import materialize
-
     _, mineable, its = _mined(spark, root)
     its = materialize(its, "segment-itemsets")
     cands = R.candidate_rules(its, ["seg_key", *SEG])
@@ -288,8 +282,6 @@ def text_baskets_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _text_itemsets(spark: SparkSession, root: str):
-    from txmine.workspace import materialize
-
     baskets = materialize(text_baskets_parse(spark, root).select("items"), "text-baskets")
     n = baskets.count()
     its = materialize(I.mine_one_set(baskets, I.exact_min_count(SUPPORT, n)), "text-itemsets")

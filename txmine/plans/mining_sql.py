@@ -164,6 +164,17 @@ SELECT r.{_SEG.replace(', ', ', r.')}, antecedent, consequent, confidence, freq_
        c.n AS n_transactions
 FROM rules r JOIN cnt c USING ({_SEG})"""
 
+NON_REDUNDANT_RULES_SQL = f"""
+WITH {_TX}, {_itemsets_cte('ceil(0.2 * n)')}, {_RULES}
+SELECT r.{_SEG.replace(', ', ', r.')}, antecedent, consequent, confidence, freq_antecedent, freq_itemset,
+       c.n AS n_transactions
+FROM rules r JOIN cnt c USING ({_SEG})
+WHERE NOT EXISTS (
+  SELECT 1 FROM rules s WHERE ({', '.join('s.' + c for c in _SEG.split(', '))}) = ({', '.join('r.' + c for c in _SEG.split(', '))})
+    AND s.consequent = r.consequent AND len(s.antecedent) < len(r.antecedent)
+    AND list_has_all(r.antecedent, s.antecedent)
+    AND s.freq_itemset * r.freq_antecedent >= r.freq_itemset * s.freq_antecedent)"""
+
 RULE_LIFT_SUPPORT_SQL = f"""
 WITH {_TX}, {_itemsets_cte('ceil(0.2 * n)')}, {_RULES}
 SELECT r.{_SEG.replace(', ', ', r.')}, antecedent, consequent, confidence,

@@ -5,13 +5,16 @@ Each function takes ``(spark, root)``; ``root`` holds the input tables.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmine.operators import ratings as RT
+from txmine.operators import similarity
 from txmine.operators.factorization import GroupFactorization, top_k_items, training_objective
 from txmine.schema import SEG
-from txmine.sinks.tables import commit_tables, read_committed, replace_segments
+from txmine.sinks.tables import commit_tables, latest_commit, read_committed, replace_segments
 from txmine.sources import read_table
 from txmine.workspace import materialize, new_work_dir
 
@@ -113,19 +116,33 @@ def recommend_for_user(spark: SparkSession, root: str, user: int = 2) -> DataFra
 
 
 def run_recommend_refresh(
-    spark: SparkSession, rating: DataFrame, stored: DataFrame, out_dir: str, k: int = TOP_K
+    spark: SparkSession,
+    rating: DataFrame,
+    stored: DataFrame,
+    out_dir: str,
+    k: int = TOP_K,
+    rated_after: datetime | None = None,
 ) -> str:
     """Fit, score, replace the refreshed segments and commit atomically.
 
-    Commits the recommendation table and a per-segment report (ratings,
-    users and items fitted)."""
-    valid = materialize(RT.clean_ratings(rating), "valid-ratings")
-    new = materialize(segment_top_k(valid, k), "new-recommendations")
-    refreshed = RT.refreshed_segments(valid)
-    kept = stored.select(*SEG, "user_id", "order_code_id", "rating")
-    final = replace_segments(kept, new.select(*SEG, "user_id", "order_code_id", "rating"), refreshed)
-    report = RT.segment_rating_report(rating)
-    return commit_tables(spark, out_dir, {"order_code_recommendation": final, "run_report": report})
+    With ``rated_after``, only segments with a valid rating given after it are
+    fitted, on all their ratings, and replaced. Commits the recommendation table,
+    a per-segment report (ratings, users and items fitted) and, as ``high_water``,
+    the newest rating time seen."""
+    valid = RT.clean_ratings(rating)
+    high_water = valid.agg(F.max("rated_at")).first()[0]
+    if rated_after is not None:
+        valid = RT.rows_of_rerated_segments(valid, rated_after)
+    valid = materialize(valid, "valid-ratings")
+    final = stored.select(*SEG, "user_id", "order_code_id", "rating")
+    if not valid.isEmpty():
+        new = materialize(segment_top_k(valid, k), "new-recommendations")
+        final = replace_segments(final, new.select(*SEG, "user_id", "order_code_id", "rating"), RT.refreshed_segments(valid))
+    report = RT.segment_rating_report(rating if rated_after is None else valid)
+    mark = high_water.astimezone(timezone.utc).isoformat() if high_water else ""
+    return commit_tables(
+        spark, out_dir, {"order_code_recommendation": final, "run_report": report}, meta={"high_water": mark}
+    )
 
 
 def rating_recommend_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -134,6 +151,34 @@ def rating_recommend_refresh(spark: SparkSession, root: str, out_dir: str | None
     return read_committed(spark, out_dir, "order_code_recommendation")
 
 
+#: Where the first incremental run starts if no earlier run left its mark.
+PREVIOUS_RUN_END = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
+
+def incremental_rating_recommend(
+    spark: SparkSession, root: str, out_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Refresh only segments with ratings given after ``since``; all other
+    stored recommendations stay as they are.
+
+    ``since`` defaults to the mark of the last commit below ``out_dir``. Stored
+    recommendations come from that commit, or from the input tables before the
+    first one. A run that was stopped has committed nothing, so the next one does
+    the same work again."""
+    out_dir = out_dir or new_work_dir(spark, "recommend-incremental")
+    last = latest_commit(spark, out_dir)
+    if since is None:
+        since = datetime.fromisoformat(last["high_water"]) if last and last.get("high_water") else PREVIOUS_RUN_END
+    stored = read_committed(spark, out_dir, "order_code_recommendation") if last else _recs(spark, root)
+    run_recommend_refresh(spark, _ratings(spark, root), stored, out_dir, rated_after=since)
+    return read_committed(spark, out_dir, "order_code_recommendation")
+
+
+def similar_item_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Items that the same users of a segment rate alike."""
+    return similarity.similar_item_pairs(_valid(spark, root))
+
+
 def _holdout(spark: SparkSession, root: str) -> DataFrame:
     """Valid ratings with their split and the prediction of the models that
     were fitted on the training rows."""

@@ -110,3 +110,15 @@ FROM rating_lines WHERE {_GOOD} AND {_IN_RANGE}"""
 TEXT_RATINGS_REJECTS_SQL = f"""
 SELECT line_no, line FROM rating_lines
 WHERE NOT coalesce({_GOOD} AND {_IN_RANGE}, false)"""
+
+SIMILAR_ITEM_PAIRS_SQL = f"""
+WITH {_V},
+u AS (SELECT {_SEG}, user_id, order_code_id AS item, avg(rating::DOUBLE) AS x FROM v GROUP BY ALL),
+l AS (SELECT {_SEG}, item, sqrt(sum(x * x)) AS len FROM u GROUP BY ALL),
+p AS (
+  SELECT {_SEG}, a.item AS item_a, b.item AS item_b, count(*) AS n_common, sum(a.x * b.x) AS dot
+  FROM u a JOIN u b USING ({_SEG}, user_id) WHERE a.item < b.item GROUP BY ALL)
+SELECT {_SEG}, item_a, item_b, n_common,
+  CASE WHEN la.len > 0 AND lb.len > 0 THEN dot / (la.len * lb.len) END AS similarity
+FROM p JOIN (SELECT * RENAME (item AS item_a) FROM l) la USING ({_SEG}, item_a)
+JOIN (SELECT * RENAME (item AS item_b) FROM l) lb USING ({_SEG}, item_b)"""
