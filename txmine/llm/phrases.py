@@ -36,7 +36,7 @@ HELD_SHARE = 50
 TOP = 2000
 
 #: Phrases in one trie.
-BLOCK = 1 << 19
+BLOCK = 1 << 20
 BATCH_BYTES = 1 << 19
 #: Hashes are added up in so many parts, and in pieces of so many entries before they are sent.
 _PARTS, _PIECE = 1 << 10, 1 << 20
