@@ -3,6 +3,7 @@ and lists for one user that agree with those for all."""
 
 import tempfile
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,9 +80,12 @@ def test_incremental_refresh_fits_only_rerated_segments(spark, tmp_path):
 
     final = run(since=T0 + timedelta(hours=4000))
     assert sorted((r[5], r[6]) for r in final) == sorted([(SEG_A[-1], u) for u in (1, 2, 3, 4) for _ in range(4)] + [(SEG_B[-1], 9)] * 2)
+    assert len(list(Path(out).glob("v*/order_code_recommendation/*=*"))) == 2
     assert run() == final  # starts from its own mark, after which nothing was rated
     again = run(since=T0 + timedelta(hours=4000))  # the same ratings once more leave no double rows
     assert [r[:8] for r in again] == [r[:8] for r in final]
+    # Of both later runs, only the last has changed a segment, and wrote the bucket of this one alone.
+    assert [len(list(v.glob("order_code_recommendation/*=*"))) for v in sorted(Path(out).glob("v*"))] == [2, 0, 1]
 
 
 def test_pairs_of_a_user_in_many_blocks(spark):

@@ -4,6 +4,7 @@ with nothing newly loaded leaves the stored rules as they are."""
 
 import tempfile
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -66,6 +67,11 @@ def test_new_rows_of_one_segment_change_only_its_rules(spark, data_dir):
     assert got == {(a, "y", "x", 1.0), (a, "z", "x", 1.0), (SEG_B[-1], "q", "old", 0.9)}
     report = rules_job.rules_run_report(spark, root, out).collect()
     assert [tuple(r) for r in report] == [(*SEG_A, 4, 5, 2)]
+    # From its own tables, a run writes the touched segment's bucket and keeps the other's files.
+    _, again = rules_job.run_rules_refresh(spark, rows, None, None, out, loaded_after=after)
+    assert _same_rows(again, final)
+    for name in ("rules_master", "rules_detail"):
+        assert [len(list(v.glob(f"{name}/*=*"))) for v in sorted(Path(out).glob("v*"))] == [2, 1]
 
 
 def test_run_report_counts_the_committed_rules(spark, data_dir):

@@ -14,7 +14,17 @@ from txmine.operators import ratings as RT
 from txmine.operators import similarity
 from txmine.operators.factorization import GroupFactorization, top_k_items, training_objective
 from txmine.schema import SEG
-from txmine.sinks.tables import commit_tables, latest_commit, read_committed, replace_segments
+from txmine.sinks.tables import (
+    BUCKET,
+    buckets_of,
+    commit_buckets,
+    commit_tables,
+    has_buckets,
+    latest_commit,
+    read_committed,
+    replace_segments,
+    segment_bucket,
+)
 from txmine.sources import read_table
 from txmine.workspace import materialize, new_work_dir
 
@@ -118,7 +128,7 @@ def recommend_for_user(spark: SparkSession, root: str, user: int = 2) -> DataFra
 def run_recommend_refresh(
     spark: SparkSession,
     rating: DataFrame,
-    stored: DataFrame,
+    stored: DataFrame | None,
     out_dir: str,
     k: int = TOP_K,
     rated_after: datetime | None = None,
@@ -126,7 +136,9 @@ def run_recommend_refresh(
     """Fit, score, replace the refreshed segments and commit atomically.
 
     With ``rated_after``, only segments with a valid rating given after it are
-    fitted, on all their ratings, and replaced. Commits the recommendation table,
+    fitted, on all their ratings, and replaced, and the table is kept in buckets of
+    segments. ``stored`` None takes the recommendations of the last such run and
+    writes only the buckets of refreshed segments. Commits the recommendation table,
     a per-segment report (ratings, users and items fitted) and, as ``high_water``,
     the newest rating time seen."""
     valid = RT.clean_ratings(rating)
@@ -134,15 +146,21 @@ def run_recommend_refresh(
     if rated_after is not None:
         valid = RT.rows_of_rerated_segments(valid, rated_after)
     valid = materialize(valid, "valid-ratings")
-    final = stored.select(*SEG, "user_id", "order_code_id", "rating")
+    refreshed, columns = RT.refreshed_segments(valid), [*SEG, "user_id", "order_code_id", "rating"]
+    written = None
+    if stored is None:
+        written = buckets_of(refreshed)
+        stored = read_committed(spark, out_dir, "order_code_recommendation", written)
+    final = stored.select(*columns)
     if not valid.isEmpty():
         new = materialize(segment_top_k(valid, k), "new-recommendations")
-        final = replace_segments(final, new.select(*SEG, "user_id", "order_code_id", "rating"), RT.refreshed_segments(valid))
+        final = replace_segments(final, new.select(*columns), refreshed)
     report = RT.segment_rating_report(rating if rated_after is None else valid)
-    mark = high_water.astimezone(timezone.utc).isoformat() if high_water else ""
-    return commit_tables(
-        spark, out_dir, {"order_code_recommendation": final, "run_report": report}, meta={"high_water": mark}
-    )
+    meta = {"high_water": high_water.astimezone(timezone.utc).isoformat() if high_water else ""}
+    if rated_after is None:
+        return commit_tables(spark, out_dir, {"order_code_recommendation": final, "run_report": report}, meta)
+    final = final.withColumn(BUCKET, segment_bucket())
+    return commit_buckets(spark, out_dir, {"order_code_recommendation": final}, written, {"run_report": report}, meta)
 
 
 def rating_recommend_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -169,7 +187,10 @@ def incremental_rating_recommend(
     last = latest_commit(spark, out_dir)
     if since is None:
         since = datetime.fromisoformat(last["high_water"]) if last and last.get("high_water") else PREVIOUS_RUN_END
-    stored = read_committed(spark, out_dir, "order_code_recommendation") if last else _recs(spark, root)
+    if has_buckets(spark, out_dir, "order_code_recommendation"):
+        stored = None
+    else:
+        stored = read_committed(spark, out_dir, "order_code_recommendation") if last else _recs(spark, root)
     run_recommend_refresh(spark, _ratings(spark, root), stored, out_dir, rated_after=since)
     return read_committed(spark, out_dir, "order_code_recommendation")
 

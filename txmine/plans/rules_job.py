@@ -24,7 +24,16 @@ from txmine.operators.stored_rules import (
     stored_rules_with_antecedents as _stored,
 )
 from txmine.schema import SEG
-from txmine.sinks.tables import commit_tables, latest_commit, read_committed
+from txmine.sinks.tables import (
+    BUCKET,
+    buckets_of,
+    commit_buckets,
+    commit_tables,
+    has_buckets,
+    latest_commit,
+    read_committed,
+    segment_bucket,
+)
 from txmine.sources import read_table
 from txmine.workspace import materialize, new_work_dir
 
@@ -43,8 +52,8 @@ def _new_rules(tx: DataFrame, to_mine: DataFrame, support: float, confidence: fl
 def run_rules_refresh(
     spark: SparkSession,
     basket_item: DataFrame,
-    master: DataFrame,
-    detail: DataFrame,
+    master: DataFrame | None,
+    detail: DataFrame | None,
     out_dir: str,
     support: float = SUPPORT,
     confidence: float = CONFIDENCE,
@@ -53,8 +62,11 @@ def run_rules_refresh(
     """Mine, replace and commit master, detail and run-report tables.
 
     With ``loaded_after`` only mineable segments touched by rows loaded after
-    it are re-mined, and baskets are built and reported for no others. Returns the committed version and the final master rows
-    with their antecedents, built from the same materialized rules that were
+    it are re-mined, baskets are built and reported for no others, and the tables
+    are kept in buckets of segments. ``master`` and ``detail`` are the stored rules;
+    None takes those of the last such run and writes only the buckets of re-mined
+    segments. Returns the committed version and the final master rows with their
+    antecedents, after a full run from the same materialized rules that were
     committed (reading the detail table back would shuffle all of it again).
     """
     high_water = basket_item.agg(F.max("loaded_at")).first()[0]
@@ -77,6 +89,11 @@ def run_rules_refresh(
     new_master = R.master_rows(rules)
     new_detail = R.detail_rows(rules).select("rule_id", "order_code")
 
+    written = None
+    if master is None:
+        written = buckets_of(to_mine)
+        master = read_committed(spark, out_dir, "rules_master", written).withColumnRenamed("rule_id", "id")
+        detail = read_committed(spark, out_dir, "rules_detail", written).withColumnRenamed("rule_id", "master_id")
     kept = master.join(to_mine.select(*SEG), SEG, "left_anti")
     kept_master = kept.select(
         F.col("id").cast("string").alias("rule_id"),
@@ -102,16 +119,16 @@ def run_rules_refresh(
             F.coalesce("n_rules", F.lit(0)).cast("bigint").alias("n_rules"),
         )
     )
-    version = commit_tables(
-        spark,
-        out_dir,
-        {
-            "rules_master": kept_master.unionByName(new_master),
-            "rules_detail": kept_detail.unionByName(new_detail),
-            "run_report": report,
-        },
-        meta={"high_water": high_water.astimezone(timezone.utc).isoformat() if high_water else ""},
-    )
+    all_master, all_detail = kept_master.unionByName(new_master), kept_detail.unionByName(new_detail)
+    meta = {"high_water": high_water.astimezone(timezone.utc).isoformat() if high_water else ""}
+    if loaded_after is not None:
+        all_master = materialize(all_master.withColumn(BUCKET, segment_bucket()), "rules-by-bucket")
+        places = all_master.groupBy("rule_id").agg(F.min(BUCKET).alias(BUCKET))
+        tables = {"rules_master": all_master, "rules_detail": all_detail.join(places, "rule_id")}
+        version = commit_buckets(spark, out_dir, tables, written, {"run_report": report}, meta)
+        return version, final_rules(spark, out_dir)
+    tables = {"rules_master": all_master, "rules_detail": all_detail, "run_report": report}
+    version = commit_tables(spark, out_dir, tables, meta)
     new_final = rules.select(
         "rule_id",
         *SEG,
@@ -186,12 +203,11 @@ def incremental_basket_rules(
     last = latest_commit(spark, out_dir)
     if since is None:
         since = datetime.fromisoformat(last["high_water"]) if last and last.get("high_water") else PREVIOUS_RUN_END
-    if last:
-        prev = final_rules(spark, out_dir)
-        master = prev.select(
-            F.col("rule_id").alias("id"), *SEG, "antecedent_items_count", "consequent", "confidence", "itemset_frequency"
-        )
-        detail = prev.select(F.col("rule_id").alias("master_id"), F.explode("antecedent").alias("order_code"))
+    if has_buckets(spark, out_dir, "rules_master"):
+        master = detail = None
+    elif last:
+        master = read_committed(spark, out_dir, "rules_master").withColumnRenamed("rule_id", "id")
+        detail = read_committed(spark, out_dir, "rules_detail").withColumnRenamed("rule_id", "master_id")
     else:
         master = read_table(spark, root, "rules_master")
         detail = read_table(spark, root, "rules_detail")
