@@ -228,17 +228,18 @@ def _candidates(docs: DataFrame, size: int, below: np.ndarray, least: int) -> Da
     def send(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(waiting).sort_by("gram").combine_chunks()
         columns = {n: rows[n].combine_chunks() for n in ("gram", *names)}
-        return _dealt(columns["gram"].to_numpy(), **(columns | {"gram": columns["gram"].view(pa.int64())}))
+        return _dealt(columns.pop("gram").to_numpy(), **columns)
 
     def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
         for batch in batches:
-            gram, first = np.unique(batch["gram"].flatten().to_numpy().view(np.uint64), return_index=True)
+            words = batch["words"].flatten().flatten().to_numpy().view(np.uint64)
+            gram, first = np.unique(_grams(words, size)[::size], return_index=True)
             seen, new = _with_new(seen, gram)
             yield pa.RecordBatch.from_arrays([batch[n].flatten().take(pa.array(first[new])) for n in names], names)
 
     names = ["lang", "words", "phrase"]
-    sent = docs.mapInArrow(name, "part int, gram array<long>, lang array<string>, words array<array<long>>, phrase array<string>")
+    sent = docs.mapInArrow(name, "part int, lang array<string>, words array<array<long>>, phrase array<string>")
     return materialize(sent.repartition("part").mapInArrow(once, "lang string, words array<long>, phrase string"), "phrase-candidates")
 
 
@@ -351,12 +352,17 @@ def _counted(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
                 for low, high in row_groups(batch["text"], BATCH_BYTES):
                     found = _tokens(batch.slice(low, high - low))
                     n += count_phrases(trie.value, found.value, found.piece)
-            found = trie.value.phrases[n > 0]
-            gram = pa.array(signed(_grams(found.ravel(), size)[::size]))
-            yield pa.RecordBatch.from_arrays([_lists(found), gram, pa.array(n[n > 0])], ["words", "gram", "n"])
+            number = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(number.astype(np.int32)), pa.array(n[number])], ["number", "n"])
 
-        part = docs.mapInArrow(task, "words array<long>, gram long, n long").groupBy("words", "gram").agg(F.sum("n").alias("n"))
-        part = materialize(part, "phrase-counts")
+        def named(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = trie.value.phrases[batch["number"].to_numpy()]
+                gram = pa.array(signed(_grams(found.ravel(), size)[::size]))
+                yield pa.RecordBatch.from_arrays([_lists(found), gram, batch["n"]], ["words", "gram", "n"])
+
+        part = docs.mapInArrow(task, "number int, n long").groupBy("number").agg(F.sum("n").alias("n"))
+        part = materialize(part.mapInArrow(named, "words array<long>, gram long, n long"), "phrase-counts")
         trie.unpersist()
         parts = part if parts is None else parts.union(part)
     return parts
