@@ -5,6 +5,8 @@ import re
 
 import pytest
 
+from txmine.plans.mining import text_basket_itemsets, text_basket_rules
+from txmine.sinks.tables import read_committed
 from txmine.sources.text_files import read_numbered_lines
 
 
@@ -39,3 +41,13 @@ def test_lines_of_split_files_keep_their_numbers(spark, small_splits, tmp_path):
 def test_a_folder_without_lines(spark, tmp_path):
     (tmp_path / "empty.txt").write_bytes(b"")
     assert read_numbered_lines(spark, str(tmp_path)).count() == 0
+
+
+def test_basket_rules_leave_their_itemsets(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    rules = text_basket_rules(spark, root, str(tmp_path))
+    kept = read_committed(spark, str(tmp_path), "frequent_itemsets").select("items", "freq")
+    wanted = text_basket_itemsets(spark, root).select("items", "freq")
+    assert sorted(rules.columns) == ["antecedent", "confidence", "consequent", "freq_antecedent", "freq_itemset"]
+    assert kept.count() > 0
+    assert sorted(map(str, kept.collect())) == sorted(map(str, wanted.collect()))

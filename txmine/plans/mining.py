@@ -14,9 +14,10 @@ from txmine.operators import baskets as B
 from txmine.operators import itemsets as I
 from txmine.operators import rules as R
 from txmine.schema import SEG
+from txmine.sinks.tables import commit_tables, read_committed
 from txmine.sources import read_table
 from txmine.sources.text import parse_basket_lines
-from txmine.workspace import materialize
+from txmine.workspace import materialize, new_work_dir
 
 SUPPORT = 0.2
 CONFIDENCE = 0.8
@@ -292,13 +293,16 @@ def text_basket_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return _text_itemsets(spark, root)[1]
 
 
-def text_basket_rules(spark: SparkSession, root: str) -> DataFrame:
+def text_basket_rules(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rules of the basket text file. The run also commits its frequent itemsets,
+    as the table ``frequent_itemsets`` below ``out_dir``."""
     _, its = _text_itemsets(spark, root)
-    return R.association_rules(its, [], CONFIDENCE).select(
+    rules = R.association_rules(its, [], CONFIDENCE).select(
         "antecedent", "consequent", "confidence", "freq_itemset", "freq_antecedent"
     )
-
-
+    out_dir = out_dir or new_work_dir(spark, "text-baskets")
+    commit_tables(spark, out_dir, {"frequent_itemsets": its, "rules": rules})
+    return read_committed(spark, out_dir, "rules")
 
 
 # ------------------------------------------------------------ approximations
