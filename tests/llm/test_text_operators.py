@@ -192,6 +192,24 @@ def test_minimum_cut_equals_trying_all_labels():
         assert cost(html_extract.minimum_cut(scores, edges)) == pytest.approx(best)
 
 
+def groups_by_all_pairs(texts) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked row of each text, every pair compared."""
+    sets = []
+    for t in texts:
+        w = lowered(t).split()
+        sets.append({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if w else set())
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    return {i: (len(sets[i]), group[i]) for i in range(len(texts))}
+
+
+def similar_groups(spark, texts) -> dict[int, tuple[int, int]]:
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_groups(frame(spark, texts)).collect()}
+
+
 def test_similar_groups_equal_all_pairs(spark):
     draw = random.Random(9)
     passage, texts = prose(draw, 60), [None, "", "one two", "One  two", "a"]
@@ -202,14 +220,19 @@ def test_similar_groups_equal_all_pairs(spark):
             copy = list(own)
             copy[draw.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
-    sets = []
-    for t in texts:
-        w = lowered(t).split()
-        sets.append({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if w else set())
-    group = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
-            low, high = sorted((group[a], group[b]))
-            group = [low if g == high else g for g in group]
-    out = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_groups(frame(spark, texts)).collect()}
-    assert out == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
+    assert similar_groups(spark, texts) == groups_by_all_pairs(texts)
+
+
+def test_similar_groups_among_unlike_texts_with_one_passage(spark):
+    """A passage that fills most of many texts, and copies with so many edits
+    that only some of them link directly."""
+    draw = random.Random(10)
+    passage, base = prose(draw, 60), prose(draw, 150)
+    texts = [" ".join(prose(draw, draw.randint(4, 16)) + passage + prose(draw, draw.randint(0, 6))) for _ in range(150)]
+    for _ in range(120):
+        copy = list(base)
+        for _ in range(draw.randint(1, 5)):
+            copy[draw.randrange(len(copy))] = prose(draw, 1)[0]
+        texts.append(" ".join(copy))
+    draw.shuffle(texts)
+    assert similar_groups(spark, texts) == groups_by_all_pairs(texts)

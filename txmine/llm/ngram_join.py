@@ -7,11 +7,13 @@ document seems to have first, then rare, then frequent ones, partners share one
 of the first e + 1. Frequent n-grams, such as those of a passage that many
 documents quote, say little alone: short documents index pairs of them, for
 which the prefix reaches one n-gram further. Documents under one key are
-candidates, and each candidate is verified on the whole sets.
+candidates if they can still link when all n-grams before that key are missed,
+and each candidate is verified on the whole sets.
 
-Groups of copies need no list of all their pairs. First each document is
-verified against one other, the one that comes first under most of its keys.
-Then only documents that are still in different groups are compared.
+Groups of copies need no list of all their pairs. In each round a document is
+verified against one member of another group, and groups that link are joined,
+as long as that joins many. Then only documents that are still in different
+groups are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmine.llm.graph import connected_groups
@@ -36,6 +38,8 @@ THRESHOLD = 0.75
 FREQUENT_SHARE, FREQUENT_LEAST = 1000, 50
 #: Sets of up to this size index pairs of frequent n-grams.
 PAIR_SIZE = 100
+#: Rounds go on while this share of the documents compared in one join another group.
+JOINS_MANY = 0.1
 
 #: N-grams are 46-bit hashes, below a bit for those that repeat in the corpus and one for the frequent ones.
 _DROPPED, _GRAM = np.uint64(18), np.uint64((1 << 46) - 1)
@@ -105,36 +109,44 @@ class Sets:
         """The row's n-grams in six bytes each."""
         return self.value[self.first[row] : self.first[row + 1]].view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
-    def keys(self, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Index keys and their rows."""
+    def keys(self, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index keys, their rows, and the size of the largest set that can link
+        if this key holds the first n-gram that both sets have."""
         exact = Fraction(str(threshold))
         missed = self.size - (-(-self.size * exact.numerator // exact.denominator))
         place = np.arange(len(self.value)) - self.first[self.doc]
         frequent = self.value >= _FREQUENT
         alone = (place <= missed[self.doc]) & (~frequent | (self.size[self.doc] > PAIR_SIZE * exact))
-        keys, rows = [mix(self.value[alone])], [self.doc[alone]]
+        left = self.size[self.doc] - place
+        most = left * (exact.numerator + exact.denominator) // exact.numerator - self.size[self.doc]
+        keys, rows, partner = [mix(self.value[alone])], [self.doc[alone]], [most[alone]]
         in_pairs = (place <= missed[self.doc] + 1) & frequent & (self.size[self.doc] <= PAIR_SIZE)
-        value, doc = self.value[in_pairs], self.doc[in_pairs]
+        value, doc, most = self.value[in_pairs], self.doc[in_pairs], most[in_pairs]
         for step in range(1, int(missed.max(initial=0)) + 2):
             same = doc[step:] == doc[:-step]
             if not same.any():
                 break
             keys.append(mix(value[:-step][same] * np.uint64(3) + value[step:][same]))
             rows.append(doc[step:][same])
-        return np.concatenate(keys), np.concatenate(rows)
+            partner.append(most[:-step][same])
+        return np.concatenate(keys), np.concatenate(rows), np.concatenate(partner)
 
 
-def _over_sets(docs: DataFrame, words: int, common: Common, schema: str, rows_of) -> DataFrame:
+def _over_sets(docs: DataFrame, words: int, common: Common, schema: str, rows_of, wanted: np.ndarray | None = None) -> DataFrame:
     """Run ``rows_of`` on the sets of each part of ``docs``; it gives the
-    columns of ``schema``."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    columns of ``schema``. With ``wanted``, a filter of doc_ids (0 for null),
+    only the documents that it may hold are read."""
+    shared = docs.sparkSession.sparkContext.broadcast((common, wanted))
     names = [c.split()[0] for c in schema.split(", ")]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, wanted = shared.value
         for batch in batches:
+            if wanted is not None:
+                batch = batch.filter(pa.array(may_hold(wanted, batch["doc_id"].fill_null(0).to_numpy())))
             for low, high in row_groups(batch["text"]):
                 part = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays(rows_of(part, Sets(part["text"], words, shared.value)), names)
+                yield pa.RecordBatch.from_arrays(rows_of(part, Sets(part["text"], words, common)), names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, schema)
 
@@ -168,24 +180,23 @@ def _described(docs: DataFrame, words: int) -> tuple[DataFrame, Common]:
     return known, Common(frequent, filter_bits(both.where("gram"), "id"))
 
 
-def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The n-grams of the sets in ``ids``, one row for each."""
-    wanted = docs.sparkSession.sparkContext.broadcast(filter_bits(ids, "id"))
+def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The n-grams of the sets in ``wanted`` (``id`` and a document that has
+    it), one row for each."""
 
     def task(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
-        rows = np.flatnonzero((sets.size > 0) & may_hold(wanted.value, sets.id))
-        rows = rows[np.unique(sets.id[rows], return_index=True)[1]]
+        rows = np.flatnonzero(sets.size > 0)
         return [pa.array(sets.id[rows]), pa.array([sets.packed(r) for r in rows], pa.binary())]
 
-    sets = _over_sets(docs, words, NONE_COMMON, "id long, grams binary", task)
-    return materialize(sets.join(ids, "id", "left_semi").dropDuplicates(["id"]), "candidate-sets")
+    sets = _over_sets(docs, words, NONE_COMMON, "id long, grams binary", task, filter_bits(wanted, "doc_id"))
+    return materialize(sets.join(wanted.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-sets")
 
 
-def _maybe_close(pairs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+def _maybe_close(pairs: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
     """Leaves out pairs that cannot link by their sizes and parities. N-grams
     that only one of two sets has are at least as many as the classes in which
     their parities differ."""
-    of = known.where("n_shingles > 0").select("id", F.col("n_shingles").alias("n"), "parities").dropDuplicates(["id"])
+    of = distinct.select("id", F.col("n_shingles").alias("n"), "parities")
     a, b = (of.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parities").alias(f"parities_{x}")) for x in "ab")
     odd = F.zip_with("parities_a", "parities_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(odd, F.lit(0), lambda total, x: total + x)
@@ -194,11 +205,13 @@ def _maybe_close(pairs: DataFrame, known: DataFrame, threshold: float) -> DataFr
     return materialize(pairs.join(b, "b").join(a, "a").where(near & (apart <= most)).select("a", "b"), "candidates")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, known: DataFrame, words: int, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, words: int, threshold: float) -> DataFrame:
     """Those of the candidate pairs of sets (``a``, ``b``) that link."""
     exact = Fraction(str(threshold))
-    pairs = _maybe_close(pairs, known, threshold)
-    sets = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
+    pairs = _maybe_close(pairs, distinct, threshold)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = materialize(distinct.select("id", "doc_id").join(ends, "id", "left_semi"), "candidate-documents")
+    sets = _whole_sets(docs, wanted, words)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,6 +231,36 @@ def _verified(pairs: DataFrame, docs: DataFrame, known: DataFrame, words: int, t
     )
 
 
+def _can_link() -> Column:
+    """Whether the set of a row and the set ``first`` under the same key can link."""
+    return (F.col("size") <= F.col("first.most")) & (F.col("first.size") <= F.col("most"))
+
+
+def _one_partner(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that give each set ``b`` one partner of another group.
+    Every key puts one member forward, another in each ``turn`` and most likely
+    one of its largest group; ``b`` takes the one that it shares most keys with."""
+    first = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "size", "most", "root")).alias("first"))
+    pairs = members.join(first, "key").where((F.col("root") != F.col("first.root")) & _can_link())
+    shared = pairs.groupBy("id", F.col("first.id").alias("partner")).agg(F.count(F.lit(1)).alias("n"))
+    return shared.groupBy("id").agg(F.max_by("partner", "n").alias("a")).select("a", F.col("id").alias("b"))
+
+
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their groups as ``root``, for keys of several groups."""
+    grouped = members.drop("root").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    split = grouped.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("key")
+    return materialize(grouped.join(split, "key"), "split-keys")
+
+
+def _all_partners(members: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of different groups that share a key and can link."""
+    largest = members.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"))
+    outside = members.join(largest, "key").where("root != main").select("key", F.struct("id", "size", "most", "root").alias("first"))
+    pairs = members.join(outside, "key").where((F.col("root") != F.col("first.root")) & _can_link())
+    return pairs.select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``n_shingles`` (size of its set) and ``component_id`` (the
     smallest doc_id reachable by links, itself included) for each row of
@@ -229,44 +272,39 @@ def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRES
     """
 
     known, common = _described(docs, words)
+    distinct = known.where("n_shingles > 0").withColumn("doc_id", F.coalesce("doc_id", F.lit(0))).dropDuplicates(["id"])
+    distinct = materialize(distinct, "distinct-sets")
+
+    # One document for each set is enough. The filter may let copies through,
+    # whose keys then look shared; they meet no other set there.
+    one_of_each = filter_bits(distinct, "doc_id")
 
     def indexed(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
-        keys, rows = sets.keys(threshold)
-        return [pa.array(signed(keys)), pa.array(sets.id[rows]), pa.array(sets.size[rows].astype(np.int32))]
+        return [pa.array(signed(sets.keys(threshold)[0]))]
 
-    schema = "key long, id long, size int"
-    ends = _over_sets(docs, words, common, schema, indexed).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    ends = materialize(ends.where("low != high"), "shared-keys")
-    shared = docs.sparkSession.sparkContext.broadcast(filter_bits(ends, "key"))
+    keys = _over_sets(docs, words, common, "key long", indexed, one_of_each)
+    keys = materialize(keys.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    shared = docs.sparkSession.sparkContext.broadcast(filter_bits(keys, "key"))
 
     def indexed_again(part: pa.RecordBatch, sets: Sets) -> list[pa.Array]:
-        keys, ids, size = indexed(part, sets)
-        keep = pa.array(may_hold(shared.value, keys.to_numpy()))
-        return [x.filter(keep) for x in (keys, ids, size)]
-
-    members = materialize(_over_sets(docs, words, common, schema, indexed_again).distinct().join(ends, "key"), "shared-key-members")
-    nearest = members.where("id != low").groupBy("id", "low").agg(F.count(F.lit(1)).alias("n"))
-    nearest = nearest.groupBy("id").agg(F.max_by("low", "n").alias("low"))
-    links = _verified(nearest.select(F.col("low").alias("a"), F.col("id").alias("b")), docs, known, words, threshold)
-    groups = connected_groups(links)
-    grouped = (
-        members.select("key", "id", "size")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("key", "id", "size", F.coalesce("root", "id").alias("root"))
-    )
-    split = grouped.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("key")
-    grouped = materialize(grouped.join(split, "key"), "split-keys")
-    largest = grouped.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"))
-    outside = grouped.join(largest, "key").where("root != main")
-    outside = outside.select("key", F.col("id").alias("other"), F.col("root").alias("other_root"), F.col("size").alias("other_size"))
-    across = (
-        grouped.join(outside, "key")
-        .where("root != other_root")
-        .where(F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold)
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
-    )
-    return _components(known, connected_groups(links.union(_verified(across, docs, known, words, threshold))))
+        keys, rows, most = sets.keys(threshold)
+        keep = may_hold(shared.value, keys)
+        keys, rows, most = keys[keep], rows[keep], most[keep]
+        return [pa.array(signed(keys)), pa.array(sets.id[rows]), pa.array(sets.size[rows].astype(np.int32)), pa.array(most.astype(np.int32))]
+
+    members = _over_sets(docs, words, common, "key long, id long, size int, most int", indexed_again, one_of_each)
+    members = members.groupBy("key", "id", "size").agg(F.max("most").alias("most"))
+    members = materialize(members.withColumn("root", F.col("id")), "shared-key-members")
+    links, turn, joins_many = None, 0, True
+    while joins_many:
+        tried = materialize(_one_partner(members, turn), "partners")
+        new = _verified(tried, docs, distinct, words, threshold)
+        joins_many = new.count() > JOINS_MANY * tried.count()
+        links = links.union(new) if links else new
+        members = _still_apart(members, connected_groups(links))
+        turn += 1
+    links = links.union(_verified(_all_partners(members), docs, distinct, words, threshold))
+    return _components(known, connected_groups(links))
 
 
 def _components(known: DataFrame, groups: DataFrame) -> DataFrame:
