@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -192,6 +193,26 @@ def test_minimum_cut_equals_trying_all_labels():
         assert cost(html_extract.minimum_cut(scores, edges)) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("words", [20, 60, 200])
+@pytest.mark.parametrize("place", ['div class="comments"', 'div id="sidebar"', 'div class="advert"', 'section class="cookie-notice"', 'div class="newsletter"', "form"])
+def test_surroundings_go_at_any_length(place, words):
+    """Inside an article, beside it, and on a page without an article element."""
+    draw = random.Random(words)
+    body, other = (" ".join(prose(draw, n)) + "." for n in (80, words))
+    extra = f"<{place}><p>{other}</p></{place.split()[0]}>"
+    for page in (f"<article><p>{body}</p>{extra}</article>", f"<article><p>{body}</p></article>{extra}", f"<div><p>{body}</p></div>{extra}"):
+        assert html_extract.main_text(f"<html><body>{page}</body></html>") == body
+
+
+def test_broken_pages_keep_their_text_and_take_linear_time():
+    assert html_extract.main_text("<p>Hello</p>") == "Hello"
+    assert html_extract.main_text("<a name=x><p>One short line.</p><p>Another short line.</p>") == "One short line.\nAnother short line."
+    before = time.process_time()
+    assert html_extract.main_text("<p>Some text.</p>" + "<a " * 350_000) == "Some text."
+    assert html_extract.main_text("<p>Some text.</p>" + "<a x='\"" * 150_000) == "Some text."
+    assert time.process_time() - before < 10
+
+
 def groups_by_all_pairs(texts) -> dict[int, tuple[int, int]]:
     """Set size and smallest linked row of each text, every pair compared."""
     sets = []

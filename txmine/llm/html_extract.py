@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'"<>]|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "object", "canvas"}
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -33,11 +33,13 @@ _AROUND_NAMES = re.compile(
     r"footer|masthead|related|share|social|newsletter|subscribe|promo|comments?|replies|disqus)(?:$|[\s_-])",
     re.I,
 )
+#: Names that tell what a page or article has, such as has-sidebar, comments-open or share-layout, not what the element is.
+_STATES = re.compile(r"(?:^|\s)(?:(?:has|with|no)-\S+|\S+-(?:open|closed|enabled|layout))(?=$|\s)", re.I)
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:content|article|post|entry|story|main)(?:$|[\s_-])", re.I)
 
 #: Weights of the classifier: place in the page, then wording.
-PLACED_MAIN, NAMED_MAIN, NAMED_AROUND, PLACED_AROUND = 5.0, 2.0, -3.0, -12.0
-BASE, LINKED, WORDS, SENTENCE = -0.1, -3.0, 0.08, 0.7
+PLACED_MAIN, NAMED_MAIN, NAMED_STATE, NAMED_AROUND, PLACED_AROUND = 5.0, 2.0, -3.0, -11.0, -12.0
+BASE, LINKED, WORDS, SENTENCE = -0.07, -3.0, 0.08, 0.7
 NEXT, SAME_ELEMENT = 0.5, 0.7
 
 
@@ -49,7 +51,14 @@ class _Block:
 
 
 def page_blocks(source: str) -> list[tuple[str, float, int]]:
-    """Text, classifier score and element of each block in page order."""
+    """Text, classifier score and element of each block in page order.
+
+    What an element named after comments, adverts and the like holds is never
+    content, unless it is wrapped around the page's first article. A tag that
+    the page never closes reaches to its end.
+    """
+    source += ">"
+    main_seen = False
     open_elements: list[tuple[str, float, int]] = [("", 0.0, 0)]
     blocks, block, made, links, at = [], _Block(0, 0.0), 0, 0, 0
 
@@ -72,11 +81,12 @@ def page_blocks(source: str) -> list[tuple[str, float, int]]:
             closing = re.compile(f"</{tag}\\s*>", re.I).search(source, at)
             at = closing.end() if closing else len(source)
         elif tag == "a":
-            links = 0 if ends else 1
+            links = int(not ends and "href" in rest.lower())
         elif tag == "br":
             add(" ")
         elif tag and tag not in _INLINE:
             if ends:
+                links = 0
                 depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag), None)
                 if depth:
                     del open_elements[depth:]
@@ -90,10 +100,12 @@ def page_blocks(source: str) -> list[tuple[str, float, int]]:
                         place = PLACED_AROUND
                     elif tag in _MAIN:
                         # Comments below an article are often articles themselves.
-                        if place >= 0 or all(x[0] != "article" for x in open_elements):
-                            place = PLACED_MAIN
-                    elif tag == "form" or _AROUND_NAMES.search(names):
+                        if place > NAMED_AROUND or not main_seen:
+                            place, main_seen = PLACED_MAIN, True
+                    elif tag == "form" or _AROUND_NAMES.search(_STATES.sub(" ", names)):
                         place = NAMED_AROUND
+                    elif _AROUND_NAMES.search(names):
+                        place = min(place, NAMED_STATE)
                     elif place >= 0 and _MAIN_NAMES.search(names):
                         place = max(place, NAMED_MAIN)
                 made += 1
@@ -101,7 +113,7 @@ def page_blocks(source: str) -> list[tuple[str, float, int]]:
                 if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6"):
                     open_elements[-1] = (tag, place, open_elements[-2][2])
             close()
-    add(source[at:])
+    add(source[at:-1])
     close()
     scored = []
     for b in blocks:
