@@ -38,6 +38,8 @@ THRESHOLD = 0.75
 FREQUENT_SHARE, FREQUENT_LEAST = 1000, 50
 #: Sets of up to this size index pairs of frequent n-grams.
 PAIR_SIZE = 100
+#: Sets above this size are also compared by finer classes before they are read.
+LARGE = 500
 #: Rounds go on while this share of the documents compared in one join another group.
 JOINS_MANY = 0.1
 
@@ -100,10 +102,10 @@ class Sets:
         np.cumsum(mix(self.value & _GRAM), out=total[1:])
         self.id = signed(mix(total[self.first[1:]] - total[self.first[:-1]] + self.size.astype(np.uint64)))
 
-    def parities(self, row: int) -> list[int]:
-        """Of 1024 classes of n-grams, which have an odd number here."""
-        classes = mix(self.value[self.first[row] : self.first[row + 1]] & _GRAM) >> np.uint64(54)
-        return np.packbits(np.bincount(classes.astype(np.int64), minlength=1024) & 1).view(np.int64).tolist()
+    def parities(self, row: int, bits: int) -> list[int]:
+        """Of 2^bits classes of n-grams, which have an odd number here."""
+        classes = mix(self.value[self.first[row] : self.first[row + 1]] & _GRAM) >> np.uint64(64 - bits)
+        return np.packbits(np.bincount(classes.astype(np.int64), minlength=1 << bits) & 1).view(np.int64).tolist()
 
     def packed(self, row: int) -> bytes:
         """The row's n-grams in six bytes each."""
@@ -167,11 +169,12 @@ def _described(docs: DataFrame, words: int) -> tuple[DataFrame, Common]:
             pa.concat_arrays([part["doc_id"], pa.nulls(len(value), pa.int64())]),
             pa.array(np.concatenate([sets.size, count])),
             pa.array(np.concatenate([sets.id, signed(value)])),
-            pa.array([sets.parities(r) for r in range(rows)] + [None] * len(value), pa.list_(pa.int64())),
+            pa.array([sets.parities(r, 10) for r in range(rows)] + [None] * len(value), pa.list_(pa.int64())),
+            pa.array([sets.parities(r, 13) if sets.size[r] > LARGE else None for r in range(rows)] + [None] * len(value), pa.list_(pa.int64())),
             pa.array(np.arange(rows + len(value)) >= rows),
         ]
 
-    both = _over_sets(docs, words, NONE_COMMON, "doc_id long, n_shingles long, id long, parities array<long>, gram boolean", task)
+    both = _over_sets(docs, words, NONE_COMMON, "doc_id long, n_shingles long, id long, parities array<long>, finer array<long>, gram boolean", task)
     both = materialize(both, "shingle-sets")
     known = both.where("not gram").drop("gram")
     least = max(known.count() // FREQUENT_SHARE, FREQUENT_LEAST)
@@ -196,13 +199,16 @@ def _maybe_close(pairs: DataFrame, distinct: DataFrame, threshold: float) -> Dat
     """Leaves out pairs that cannot link by their sizes and parities. N-grams
     that only one of two sets has are at least as many as the classes in which
     their parities differ."""
-    of = distinct.select("id", F.col("n_shingles").alias("n"), "parities")
-    a, b = (of.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parities").alias(f"parities_{x}")) for x in "ab")
-    odd = F.zip_with("parities_a", "parities_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(odd, F.lit(0), lambda total, x: total + x)
+    of = distinct.select("id", F.col("n_shingles").alias("n"), "parities", "finer")
+    a, b = (of.select(*(F.col(c).alias(x if c == "id" else f"{c}_{x}") for c in of.columns)) for x in "ab")
+
+    def apart(column: str) -> Column:
+        odd = F.zip_with(f"{column}_a", f"{column}_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        return F.aggregate(odd, F.lit(0), lambda total, x: total + x)
+
     most = (F.col("n_a") + F.col("n_b")) * (1 - threshold) / (1 + threshold) + 1e-6
     near = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold
-    return materialize(pairs.join(b, "b").join(a, "a").where(near & (apart <= most)).select("a", "b"), "candidates")
+    return materialize(pairs.join(b, "b").join(a, "a").where(near & (apart("parities") <= most) & (F.coalesce(apart("finer"), F.lit(0)) <= most)).select("a", "b"), "candidates")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, words: int, threshold: float) -> DataFrame:
