@@ -73,3 +73,17 @@ def test_rule_confidence_is_exact_at_the_bound(spark):
     )
     rules = {(tuple(r["antecedent"]), r["consequent"]) for r in R.association_rules(its, [], 0.8).collect()}
     assert rules == {(("a",), "b"), (("b",), "a")}
+
+
+def test_tasks_of_a_fit_follow_the_number_of_items(spark, monkeypatch):
+    """However few bytes the baskets take, no task mines more than its share."""
+    monkeypatch.setattr(I, "ITEMS_PER_TASK", 10)
+    baskets = [[f"i{(k * step) % 23}" for step in (1, 2, 3, 5)] for k in range(1, 23)] * 5
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<string>").coalesce(1)
+    read = []
+    fit = I.FPGrowth.fit
+    monkeypatch.setattr(I.FPGrowth, "fit", lambda self, d: read.append((d.rdd.getNumPartitions(), self.getNumPartitions())) or fit(self, d))
+    its = I.mine_one_set(df, 5).collect()
+    assert {tuple(r["items"]): r["freq"] for r in its} == _brute(baskets, 5)
+    tasks = 4 * len(baskets) // 10
+    assert read[0][0] >= tasks and read[0][1] >= tasks
