@@ -4,7 +4,8 @@ objective ALS minimises does not rise from one iteration to the next."""
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from txmine.operators.factorization import GroupFactorization, dot, top_k_items
+from txmine.operators import factorization
+from txmine.operators.factorization import REG_PARAM, GroupFactorization, dot, top_k_items, training_objective
 from txmine.plans import recommend
 from txmine.schema import SEG
 
@@ -43,3 +44,28 @@ def test_objective_does_not_rise(spark, data_dir):
     rises = steps.where(F.col("objective") > F.col("prev") * (1 + 1e-6) + 1e-9)
     assert steps.count() > 0
     assert rises.count() == 0, rises.limit(5).collect()
+
+
+def test_objectives_of_one_fit_equal_those_of_longer_fits(spark, monkeypatch):
+    """One iteration is fitted, whether groups are packed or cut into blocks, and
+    the rest follows from it; a repeated rating counts twice."""
+    ratings = spark.range(900).selectExpr("id % 3 as g", "id % 37 as user_id", "id % 29 % 23 as order_code_id", "cast(id * 7 % 9 / 2 + 1 as float) as rating")
+    ratings = ratings.union(ratings.limit(5)).union(spark.sql("select 9L, 1L, 1L, cast(3 as float)")).localCheckpoint()
+    fitted, fit = [], factorization.fit_als
+    monkeypatch.setattr(factorization, "fit_als", lambda obs, **k: fitted.append(k["max_iter"]) or fit(obs, **k))
+    start = GroupFactorization(ratings, ["g"], max_iter=1)
+    found = [{(r["g"], r["iteration"]): r for r in training_objective(start, 3, solved_ratings=n).collect()} for n in (1 << 17, 100)]
+    assert fitted == [1]
+    for t in (1, 3):
+        rows = GroupFactorization(ratings, ["g"], max_iter=t)
+        x, y = rows.user_factors().withColumnRenamed("features", "x"), rows.item_factors().withColumnRenamed("features", "y")
+        square = (F.col("rating") - dot("x", "y")) ** 2
+        loss = ratings.join(x, ["g", "user_id"]).join(y, ["g", "order_code_id"]).groupBy("g").agg(
+            F.count("*").alias("n"), F.avg(square).alias("mse"), F.sum(square + REG_PARAM * (dot("x", "x") + dot("y", "y"))).alias("objective")
+        )
+        for want in loss.collect():
+            for got in (f[want["g"], t] for f in found):
+                assert got["n"] == want["n"]
+                assert abs(got["mse"] - want["mse"]) < 1e-3 * want["mse"] + 1e-6
+                assert abs(got["objective"] - want["objective"]) < 1e-3 * want["objective"]
+    assert all(len(f) == 12 for f in found)

@@ -12,6 +12,11 @@ are cut into blocks, every (user block, item block) pair of a segment meets
 in one ``cogroup(...).applyInPandas`` call that multiplies the two factor
 matrices with numpy and keeps each user's best k items; the per-block
 winners are then merged. Memory per call is bounded by the block sizes.
+
+The objective after every iteration comes from one fit: its first iteration
+starts the factors, and each later one is solved from the last. Groups up to a
+block of ratings are packed together and take all their iterations in one call;
+larger ones are cut into blocks that exchange factors in each half of an iteration.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txmine.workspace import checkpoint, ensure_checkpoint_dir
+from txmine.workspace import checkpoint, ensure_checkpoint_dir, materialize
 
 RANK = 10
 MAX_ITER = 10
@@ -31,6 +36,8 @@ SEED = 7
 LEAST_BLOCKS, RATINGS_PER_BLOCK = 8, 2_000_000
 USER_BLOCK = 2048
 ITEM_BLOCK = 4096
+#: Ratings that one call solves for the objectives; larger groups are cut.
+SOLVED_RATINGS = 1 << 17
 MAX_DENSE_ID = 2**31 - 1
 SCORE_DECIMALS = 9
 
@@ -103,22 +110,18 @@ class GroupFactorization:
         group_cols: list[str],
         user_col: str = "user_id",
         item_col: str = "order_code_id",
-        ids: tuple[DataFrame, DataFrame] | None = None,
         **als_params,
     ) -> None:
-        """``ids``: the (users, items) id tables of an earlier factorization
-        of the same ratings, to refit with other ALS parameters without
-        numbering the keys again."""
         self.group_cols = list(group_cols)
         self.user_col, self.item_col = user_col, item_col
-        if ids is None:
-            ids = (
-                checkpoint(dense_ids(ratings.select(*group_cols, user_col), "u")),
-                checkpoint(dense_ids(ratings.select(*group_cols, item_col), "i")),
-            )
-        self.users, self.items = ids
+        self.users = checkpoint(dense_ids(ratings.select(*group_cols, user_col), "u"))
+        self.items = checkpoint(dense_ids(ratings.select(*group_cols, item_col), "i"))
         obs = ratings.join(self.users, [*group_cols, user_col]).join(self.items, [*group_cols, item_col])
-        self.model = fit_als(obs.select("u", "i", "rating"), **als_params)
+        group = F.xxhash64(*group_cols) if group_cols else F.lit(0).cast("long")
+        self.observations = materialize(
+            obs.select("u", "i", F.col("rating").cast("float").alias("rating"), group.alias("g")), "observations"
+        )
+        self.model = fit_als(self.observations, **als_params)
 
     def user_factors(self) -> DataFrame:
         f = self.model.userFactors.withColumnRenamed("id", "u")
@@ -248,28 +251,96 @@ def top_k_items(
     )
 
 
+def _solved(owner: np.ndarray, other: np.ndarray, rating: np.ndarray, factors: np.ndarray, reg_param: float) -> np.ndarray:
+    """Least-squares factors of each owner (0..n-1, in order, none without a
+    rating) from the ``factors`` of the others, with the penalty that ALS gives them."""
+    n, k = int(owner[-1]) + 1, factors.shape[1]
+    start, out = np.searchsorted(owner, np.arange(n + 1)), np.empty((n, k), np.float32)
+    for low in range(0, n, 1 << 12):
+        high = min(low + (1 << 12), n)
+        left, right = np.zeros((high - low, k, k)), np.zeros((high - low, k))
+        for at in range(start[low], start[high], 1 << 14):
+            part = slice(at, min(at + (1 << 14), start[high]))
+            y = factors[other[part]].astype(np.float64)
+            own, first = np.unique(owner[part] - low, return_index=True)
+            left[own] += np.add.reduceat(y[:, :, None] * y[:, None, :], first)
+            right[own] += np.add.reduceat(y * rating[part, None], first)
+        left[:, np.arange(k), np.arange(k)] += reg_param * np.diff(start[low : high + 1])[:, None]
+        out[low:high] = np.linalg.solve(left, right[:, :, None])[:, :, 0]
+    return out
+
+
+def _losses(obs: pd.DataFrame, user: np.ndarray, item: np.ndarray, x: np.ndarray, y: np.ndarray, reg_param: float) -> pd.DataFrame:
+    """Squared error and objective of each user's ratings. Each rating adds the
+    penalty of its user and of its item once."""
+    x, y = x[user].astype(np.float64), y[item].astype(np.float64)
+    square = (obs["rating"].to_numpy(np.float64) - (x * y).sum(1)) ** 2
+    objective = square + reg_param * ((x * x).sum(1) + (y * y).sum(1))
+    return pd.DataFrame({"n": np.bincount(user), "sse": np.bincount(user, square), "objective": np.bincount(user, objective)})
+
+
+def _coded(obs: pd.DataFrame, factors: pd.DataFrame, solve: str, given: str) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ratings by the ids to solve, these ids, both sides' places, and the given factors."""
+    obs, factors = obs.sort_values([solve, given, "rating"]), factors.sort_values(given)
+    ids, owner = np.unique(obs[solve].to_numpy(), return_inverse=True)
+    other = np.searchsorted(factors[given].to_numpy(), obs[given].to_numpy())
+    return obs, ids, owner, other, np.stack(factors["features"].to_numpy())
+
+
+def _packed_losses(obs: DataFrame, items: DataFrame, packs: int, iterations: int, reg_param: float) -> DataFrame:
+    """Losses by user and iteration of groups that each fit into one call."""
+
+    def all_iterations(obs: pd.DataFrame, factors: pd.DataFrame) -> pd.DataFrame:
+        obs, ids, user, item, y = _coded(obs, factors, "u", "i")
+        rating, by_item, parts = obs["rating"].to_numpy(np.float64), np.argsort(item, kind="stable"), []
+        for t in range(1, iterations + 1):
+            if t > 1:
+                y = _solved(item[by_item], user[by_item], rating[by_item], x, reg_param)
+            x = _solved(user, item, rating, y, reg_param)
+            parts.append(_losses(obs, user, item, x, y, reg_param).assign(u=ids, iteration=t))
+        return pd.concat(parts)
+
+    pack = F.pmod("g", F.lit(packs)).alias("pack")
+    sent = items.join(obs.select("i", pack).distinct(), "i")
+    rows = obs.select("u", "i", "rating", pack).groupBy("pack").cogroup(sent.groupBy("pack"))
+    return rows.applyInPandas(all_iterations, "u int, iteration int, n long, sse double, objective double")
+
+
+def _half_iteration(obs: DataFrame, factors: DataFrame, solve: str, given: str, blocks: int, reg_param: float) -> DataFrame:
+    """Factors of all ids ``solve`` from those of the ids ``given``, with the
+    losses of their ratings. A block gets each factor that it needs once."""
+
+    def one_block(obs: pd.DataFrame, factors: pd.DataFrame) -> pd.DataFrame:
+        obs, ids, owner, other, y = _coded(obs, factors, solve, given)
+        x = _solved(owner, other, obs["rating"].to_numpy(np.float64), y, reg_param)
+        return _losses(obs, owner, other, x, y, reg_param).assign(**{solve: ids, "features": list(x)})
+
+    block = F.pmod(F.xxhash64(solve), F.lit(blocks)).alias("block")
+    sent = factors.select(given, "features").join(obs.select(given, block).distinct(), given)
+    rows = obs.select("u", "i", "rating", block).groupBy("block").cogroup(sent.groupBy("block"))
+    return rows.applyInPandas(one_block, f"{solve} int, features array<float>, n long, sse double, objective double")
+
+
 def training_objective(
-    fz: GroupFactorization, ratings: DataFrame, reg_param: float = REG_PARAM
+    fz: GroupFactorization, iterations: int, reg_param: float = REG_PARAM, solved_ratings: int = SOLVED_RATINGS
 ) -> DataFrame:
-    """Per group: squared error plus the weighted penalty ALS minimises,
-    lambda * (sum_u n_u |x_u|^2 + sum_i n_i |y_i|^2)."""
-    g, u, i = fz.group_cols, fz.user_col, fz.item_col
-    pred = fz.predict(ratings)
-    sq = pred.groupBy(*g).agg(
-        F.sum((F.col("rating").cast("double") - F.col("prediction")) ** 2).alias("sse"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    nu = ratings.groupBy(*g, u).agg(F.count(F.lit(1)).alias("_n"))
-    ni = ratings.groupBy(*g, i).agg(F.count(F.lit(1)).alias("_n"))
-
-    def norm2(c: str) -> F.Column:
-        return F.aggregate(F.col(c), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
-
-    pu = fz.user_factors().join(nu, [*g, u]).groupBy(*g).agg(F.sum(F.col("_n") * norm2("features")).alias("pu"))
-    pi = fz.item_factors().join(ni, [*g, i]).groupBy(*g).agg(F.sum(F.col("_n") * norm2("features")).alias("pi"))
-    return sq.join(pu, g).join(pi, g).select(
-        *g,
-        "n",
-        (F.col("sse") / F.col("n")).alias("mse"),
-        (F.col("sse") + F.lit(reg_param) * (F.col("pu") + F.col("pi"))).alias("objective"),
-    )
+    """Per group and iteration: mean squared error, and squared error plus the
+    weighted penalty ALS minimises, lambda * (sum_u n_u |x_u|^2 + sum_i n_i |y_i|^2).
+
+    ``fz`` is a fit of one iteration. Each iteration solves the items, then the
+    users, so the states that follow are those of a longer fit."""
+    obs, items = fz.observations, fz.model.itemFactors.withColumnRenamed("id", "i")
+    sizes = materialize(obs.groupBy("g").count(), "group-sizes")
+    large = sizes.where(F.col("count") > solved_ratings)
+    packed, cut = (sizes.agg(F.sum(F.when(c, F.col("count")))).first()[0] or 0 for c in (F.col("count") <= solved_ratings, F.col("count") > solved_ratings))
+    few = F.broadcast(large.select("g"))
+    losses = _packed_losses(obs.join(few, "g", "left_anti") if cut else obs, items, -(-packed // solved_ratings) or 1, iterations, reg_param)
+    if cut:
+        obs, blocks = materialize(obs.join(few, "g", "left_semi"), "cut-groups"), -(-cut // solved_ratings)
+        for t in range(1, iterations + 1):
+            if t > 1:
+                items = _half_iteration(obs, users, "i", "u", blocks, reg_param)
+            users = materialize(_half_iteration(obs, items, "u", "i", blocks, reg_param), "user-factors")
+            losses = losses.union(users.select("u", F.lit(t), "n", "sse", "objective"))
+    totals = losses.join(fz.users, "u").groupBy(*fz.group_cols, "iteration").agg(*(F.sum(c).alias(c) for c in ("n", "sse", "objective")))
+    return totals.select(*fz.group_cols, "iteration", "n", (F.col("sse") / F.col("n")).alias("mse"), "objective")

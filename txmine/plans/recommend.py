@@ -224,16 +224,6 @@ def als_holdout_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def als_training_loss(spark: SparkSession, root: str, max_iter: int = 10) -> DataFrame:
-    """Objective per iteration and segment. Fits with the same seed and 1..N
-    iterations replay the same sequence of ALS steps, so the model after t
-    iterations is the t-th state of a full fit."""
-    valid = materialize(_valid(spark, root), "valid-ratings").select(*SEG, "user_id", "order_code_id", "rating")
-    parts, ids = [], None
-    for t in range(1, max_iter + 1):
-        fz = GroupFactorization(valid, SEG, ids=ids, max_iter=t)
-        ids = (fz.users, fz.items)
-        parts.append(training_objective(fz, valid).withColumn("iteration", F.lit(t)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*SEG, "iteration", "n", "mse", "objective")
+    """Objective per iteration and segment, of the models that the refresh fits."""
+    valid = materialize(_valid(spark, root).select(*SEG, "user_id", "order_code_id", "rating"), "valid-ratings")
+    return training_objective(GroupFactorization(valid, SEG, max_iter=1), max_iter)
