@@ -10,10 +10,11 @@ which the prefix reaches one n-gram further. Documents under one key are
 candidates if they can still link when all n-grams before that key are missed,
 and each candidate is verified on the whole sets.
 
-Groups of copies need no list of all their pairs. In each round a document is
-verified against one member of another group, and groups that link are joined,
-as long as that joins many. Then only documents that are still in different
-groups are compared.
+Groups of copies need no list of all their pairs. First each document is verified
+against one member of another group, and groups that link are joined. Under keys
+that many documents share, rounds with a few members each go on as long as they
+join many. Then only documents that are still in different groups are compared,
+first by short sketches of their sets.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmine.llm.graph import connected_groups
@@ -40,6 +41,9 @@ FREQUENT_SHARE, FREQUENT_LEAST = 1000, 50
 PAIR_SIZE = 100
 #: Sets above this size are also compared by finer classes before they are read.
 LARGE = 500
+#: Keys of more sets than this have rounds of their own, in which a document is
+#: compared with up to so many members of other groups.
+CROWDED, PARTNERS = 32, 8
 #: Rounds go on while this share of the documents compared in one join another group.
 JOINS_MANY = 0.1
 
@@ -242,14 +246,18 @@ def _can_link() -> Column:
     return (F.col("size") <= F.col("first.most")) & (F.col("first.size") <= F.col("most"))
 
 
-def _one_partner(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that give each set ``b`` one partner of another group.
-    Every key puts one member forward, another in each ``turn`` and most likely
-    one of its largest group; ``b`` takes the one that it shares most keys with."""
-    first = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "size", "most", "root")).alias("first"))
+def _few_partners(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that give each set ``b`` one partner of another group,
+    or a few after the first ``turn``. Every key puts one member forward, first
+    the same for as many keys as possible and later another for each key and
+    turn, if possible one that can link with a set of its own size; ``b`` takes
+    those that it shares most keys with."""
+    order = F.xxhash64("id", F.lit(turn), *(["key"] if turn else []))
+    first = members.groupBy("key").agg(F.min(F.struct((F.col("most") < F.col("size")).alias("late"), order.alias("order"), "id", "size", "most", "root")).alias("first"))
     pairs = members.join(first, "key").where((F.col("root") != F.col("first.root")) & _can_link())
     shared = pairs.groupBy("id", F.col("first.id").alias("partner")).agg(F.count(F.lit(1)).alias("n"))
-    return shared.groupBy("id").agg(F.max_by("partner", "n").alias("a")).select("a", F.col("id").alias("b"))
+    best = Window.partitionBy("id").orderBy(F.desc("n"), "partner")
+    return shared.withColumn("place", F.row_number().over(best)).where(F.col("place") <= (PARTNERS if turn else 1)).select(F.col("partner").alias("a"), F.col("id").alias("b"))
 
 
 def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -259,11 +267,21 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(grouped.join(split, "key"), "split-keys")
 
 
-def _all_partners(members: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of different groups that share a key and can link."""
+def _all_partners(members: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of different groups that share a key and can link.
+
+    Members of a large group share many keys with sets that are not like them.
+    So the join compares parities of 256 classes, each made of four of the 1,024,
+    and makes no row for pairs that differ in too many."""
+    sketch = [F.expr(f"parities[{k}] ^ parities[{k + 4}] ^ parities[{k + 8}] ^ parities[{k + 12}]").alias(f"s{k}") for k in range(4)]
+    members = materialize(members.join(distinct.select("id", *sketch), "id"), "sketched-members")
     largest = members.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"))
-    outside = members.join(largest, "key").where("root != main").select("key", F.struct("id", "size", "most", "root").alias("first"))
-    pairs = members.join(outside, "key").where((F.col("root") != F.col("first.root")) & _can_link())
+    members = members.join(largest, "key").withColumn("inside", F.col("root") == F.col("main"))
+    outside = members.where("not inside").select("key", F.struct("id", "size", "most", "root", *(f"s{k}" for k in range(4))).alias("first"))
+    once = F.col("inside") | (F.col("id") < F.col("first.id"))
+    apart = sum(F.bit_count(F.col(f"s{k}").bitwiseXOR(F.col(f"first.s{k}"))) for k in range(4))
+    near = apart <= (F.col("size") + F.col("first.size")) * (1 - threshold) / (1 + threshold) + 1e-6
+    pairs = members.join(outside, "key").where((F.col("root") != F.col("first.root")) & once & _can_link() & near)
     return pairs.select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b")).distinct()
 
 
@@ -301,15 +319,21 @@ def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRES
     members = _over_sets(docs, words, common, "key long, id long, size int, most int", indexed_again, one_of_each)
     members = members.groupBy("key", "id", "size").agg(F.max("most").alias("most"))
     members = materialize(members.withColumn("root", F.col("id")), "shared-key-members")
-    links, turn, joins_many = None, 0, True
-    while joins_many:
-        tried = materialize(_one_partner(members, turn), "partners")
+    links = _verified(materialize(_few_partners(members, 0), "partners"), docs, distinct, words, threshold)
+    groups = connected_groups(links)
+    members = _still_apart(members, groups)
+    crowded = members.join(members.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "key")
+    crowded, turn, joins_many = materialize(crowded, "crowded-keys"), 1, True
+    while joins_many and not crowded.isEmpty():
+        tried = materialize(_few_partners(crowded, turn), "partners")
         new = _verified(tried, docs, distinct, words, threshold)
-        joins_many = new.count() > JOINS_MANY * tried.count()
-        links = links.union(new) if links else new
-        members = _still_apart(members, connected_groups(links))
-        turn += 1
-    links = links.union(_verified(_all_partners(members), docs, distinct, words, threshold))
+        joins_many = new.select("b").distinct().count() > JOINS_MANY * tried.select("b").distinct().count()
+        links = links.union(new)
+        groups, turn = connected_groups(links), turn + 1
+        crowded = _still_apart(crowded, groups)
+    if turn > 1:
+        members = _still_apart(members, groups)
+    links = links.union(_verified(_all_partners(members, distinct, threshold), docs, distinct, words, threshold))
     return _components(known, connected_groups(links))
 
 
