@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -257,3 +258,28 @@ def test_similar_groups_among_unlike_texts_with_one_passage(spark):
         texts.append(" ".join(copy))
     draw.shuffle(texts)
     assert similar_groups(spark, texts) == groups_by_all_pairs(texts)
+
+
+def test_windows_of_one_text_take_no_memory_for_its_neighbours():
+    column = pa.array(["One line. Two lines. Three lines.\n", "word " * 4_000_000])
+    line_dedup._windows(column[:1], 3)
+    tracemalloc.start()
+    found = line_dedup._windows(column[:1], 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found[0]) == 1
+    assert peak < 1_000_000
+
+
+def test_copies_with_many_edits_are_not_all_candidates(spark, monkeypatch):
+    """Texts made from one by so many edits that hardly any link directly."""
+    draw = random.Random(11)
+    base, texts, pairs, check = prose(draw, 150), [], [], ngram_join._maybe_close
+    for _ in range(150):
+        copy = list(base)
+        for at in draw.sample(range(150), draw.randint(5, 8)):
+            copy[at] = "".join(prose(draw, 3))
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(ngram_join, "_maybe_close", lambda p, *rest: pairs.append(p.count()) or check(p, *rest))
+    assert similar_groups(spark, texts) == groups_by_all_pairs(texts)
+    assert sum(pairs) < 10 * len(texts), pairs

@@ -31,12 +31,13 @@ LINES = 3
 #: Words in a run, and neighbouring runs of which one is chosen. A passage of
 #: twice as many words less one always holds a chosen run.
 RUN = 26
+#: Bytes of text whose windows are made at once, which takes some twenty times that.
+GROUP_BYTES = 1 << 20
 _LINE_FEED, _SENTENCE_ENDS = 10, np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
-def _line_windows(w: Words, data: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _line_windows(w: Words, data: np.ndarray, feeds: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and the word after the last for each window of lines."""
-    feeds = np.flatnonzero(data == _LINE_FEED)
     opens = np.ones(len(w.hash), bool)
     opens[1:] = (
         (w.doc[1:] != w.doc[:-1])
@@ -83,7 +84,9 @@ def _windows(column: pa.Array, lines: int) -> tuple[np.ndarray, ...]:
     w = all_words(column)
     if not len(w.hash):
         return (np.empty(0, np.int64),) * 4 + (np.empty(0, bool),)
-    value, first_word, next_word = map(np.concatenate, zip(_line_windows(w, data, lines), _run_windows(w), strict=True))
+    # The buffer may hold far more texts than this part of the column.
+    feeds = bounds[0] + np.flatnonzero(data[bounds[0] : bounds[-1]] == _LINE_FEED)
+    value, first_word, next_word = map(np.concatenate, zip(_line_windows(w, data, feeds, lines), _run_windows(w), strict=True))
     row, start = w.doc[first_word], w.start[first_word]
     stop = np.minimum(np.append(w.start, bounds[-1])[next_word], bounds[row + 1])
     _, first, same = np.unique(mix(value + row.astype(np.uint64)), return_index=True, return_inverse=True)
@@ -102,7 +105,7 @@ def line_windows(docs: DataFrame, lines: int = LINES, among: np.ndarray | None =
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in row_groups(batch["text"]):
+            for low, high in row_groups(batch["text"], GROUP_BYTES):
                 part = batch.slice(low, high - low)
                 row, value, start, stop, again = _windows(part["text"], lines)
                 if shared is not None:
